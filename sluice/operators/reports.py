@@ -109,7 +109,7 @@ def rise_threshold_sweep(silver: DataFrame,
                  .filter(F.col("level_change_m") > F.lit(float(min(thresholds))))
                  .select("site_id", F.explode(F.filter(tvals, lambda t: F.col("level_change_m") > t))
                          .alias("threshold_m"))
-                 .groupBy("threshold_m", "site_id").agg()
+                 .distinct()
                  .groupBy("threshold_m").agg(F.count(F.lit(1)).alias("sites")))
     return (per_t.join(site_hits, "threshold_m", "left")
                  .select("threshold_m", "rises", "failures",
