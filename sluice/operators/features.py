@@ -81,6 +81,28 @@ def with_previous(df: DataFrame, key: str = "site_id", time: str = "timestamp",
     return out.drop(*helpers)
 
 
+def forward_fill(df: DataFrame, value: str, out: str, key: str = "site_id",
+                 time: str = "timestamp", bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """``out``: the latest non-null ``value`` at or before each row of the key, in time order.
+
+    Same layout as ``with_previous``: filled within (key, time bucket) windows,
+    and across buckets from a carry table of each bucket's last non-null value.
+    """
+    bucketed = df.withColumn("_bucket", time_bucket(time, bucket_seconds))
+    upto = (Window.partitionBy(key, "_bucket").orderBy(time)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inner = bucketed.withColumn(out, F.last(value, ignorenulls=True).over(upto))
+    # One row per non-empty bucket; null when the bucket has no value to carry.
+    known_time = F.when(F.col(value).isNotNull(), F.col(time))
+    tails = bucketed.groupBy(key, "_bucket").agg(F.max_by(value, known_time).alias("_tail"))
+    before = (Window.partitionBy(key).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = tails.select(key, "_bucket", F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
+    return (inner.join(carry, [key, "_bucket"], "left")
+                 .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
+                 .drop("_bucket", "_carry"))
+
+
 def with_elapsed_minutes(df: DataFrame) -> DataFrame:
     """``minutes_since_previous``: whole epoch seconds between the readings / 60."""
     return df.withColumn("minutes_since_previous",

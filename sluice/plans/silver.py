@@ -126,9 +126,21 @@ def site_history(spark: SparkSession, data_dir: str, site_id: str | None = None)
     The filter on the partition column prunes the scan to that site's folder.
     With no ``site_id`` the site with the most silver rows is shown.
     """
-    stored = stored_silver(spark, data_dir, "silver_by_site", partition_by=["site_id"])
+    from sluice.sources.layers import read_site, write_by_site
+
+    silver = build_silver(bronze_readings(spark, data_dir))
+    path = new_run_dir(spark, "silver_by_site")
+    write_by_site(silver, path)
     if site_id is None:
-        top = stored.groupBy("site_id").count().orderBy(F.desc("count"), "site_id").first()
+        top = (read_layer(spark, path).groupBy("site_id").count()
+               .orderBy(F.desc("count"), "site_id").first())
         site_id = top["site_id"] if top else ""
-    return (stored.filter(F.col("site_id") == F.lit(site_id))
-                  .select(SILVER_HISTORY_COLUMNS).orderBy("timestamp"))
+    return (read_site(spark, path, silver.schema, site_id)
+            .select(SILVER_HISTORY_COLUMNS).orderBy("timestamp"))
+
+
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver cleaning alone: usable readings, the first line per (site, time)."""
+    from sluice.operators.cleaning import clean_readings as clean
+    from sluice.sources.readings import typed_readings
+    return clean(typed_readings(scada_readings(spark, data_dir)))
