@@ -8,11 +8,11 @@ the site id itself when it is short, otherwise a fixed-length name derived
 from its MD5.  ``read_site`` filters on both columns, so the scan is pruned to
 one folder and still returns exactly that site.
 
-Incremental appends.  ``append_batches`` applies input files in landing order,
-exactly once each, surviving a stop at any point: each batch's rows go to a
-folder named by the batch number, overwritten if the batch is retried, and the
-batch counts as applied only after its entry is written to the ledger of
-applied files.  Readers see only committed batches.
+Incremental batches.  ``apply_batch`` applies input units (files, payloads)
+in arrival order, exactly once each, surviving a stop at any point: each
+batch's output goes to a folder named by the batch number, overwritten if the
+batch is retried, and the batch counts as applied only after its entry is
+written to the ledger of applied units.  Readers see only committed batches.
 """
 
 from __future__ import annotations
@@ -63,26 +63,31 @@ def read_site(spark: SparkSession, path: str, schema: T.StructType, site_id: str
     return df.filter(part_filter & (F.col(site_col) == F.lit(site_id))).select(schema.fieldNames())
 
 
-# ---- incremental appends -----------------------------------------------------------------
+# ---- incremental batches ------------------------------------------------------------------
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType()),
-    T.StructField("source_file", T.StringType()),
-    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("unit", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
     T.StructField("applied_at", T.TimestampType()),
 ])
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Files applied by committed batches (empty before the first run)."""
+    """Input units (files, payloads) applied by committed batches; empty before any run."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger")
     except AnalysisException:
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
+def last_committed(spark: SparkSession, root: str) -> int | None:
+    last = read_ledger(spark, root).agg(F.max("batch")).first()[0]
+    return None if last is None else int(last)
+
+
 def committed_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Rows of all committed batches; rows of a batch that never committed are ignored."""
+    """Appended rows of all committed batches; a batch that never committed is ignored."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
     done = read_ledger(spark, root).select("batch").distinct()
     try:
@@ -92,36 +97,46 @@ def committed_rows(spark: SparkSession, root: str, schema: T.StructType) -> Data
     return rows.join(done, "batch", "left_semi").select(schema.fieldNames())
 
 
-def next_batch(spark: SparkSession, root: str) -> int:
-    last = read_ledger(spark, root).agg(F.max("batch")).first()[0]
-    return 0 if last is None else int(last) + 1
+def committed_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The state table written by the last committed batch (replace mode), if any."""
+    last = last_committed(spark, root)
+    return None if last is None else spark.read.parquet(f"{root}/state/v={last}")
 
 
-def append_batch(spark: SparkSession, root: str, landed: DataFrame,
-                 prepare: Callable[[DataFrame], DataFrame],
-                 max_files: int | None = None,
-                 stop_before_commit: bool = False) -> int:
-    """Apply the next batch of unseen files from ``landed``; returns the files applied.
+def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str,
+                order_col: str, build: Callable[..., DataFrame], mode: str = "append",
+                max_units: int | None = None, stop_before_commit: bool = False) -> int:
+    """Apply the next batch of unseen input units exactly once; returns units applied.
 
-    ``landed`` holds landed rows with ``source_file`` and ``landed_at``.  Files
-    already in the ledger are skipped; the rest are taken in landing order
-    (at most ``max_files``).  ``prepare`` turns the batch's rows into the rows
-    to store.  ``stop_before_commit`` simulates a stop after the data write and
-    before the ledger entry (for restart tests).
+    ``landed`` holds input rows; ``unit_col`` names the unit applied as a whole
+    (a file, a payload) and ``order_col`` its arrival time.  Units already in
+    the ledger are skipped and the rest taken in arrival order (at most
+    ``max_units``).  In ``append`` mode ``build(rows)`` gives the rows to add
+    under ``data/batch=N``; in ``replace`` mode ``build(state, rows)`` gives the
+    whole new state, written to ``state/v=N``.  The batch becomes visible only
+    when its ledger entry, one small file, is written; a retried batch
+    overwrites its own uncommitted output.  ``stop_before_commit`` simulates a
+    stop between the two writes.
     """
     ledger = read_ledger(spark, root)
-    files = (landed.select("source_file", "landed_at").distinct()
-                   .join(ledger.select("source_file"), "source_file", "left_anti"))
-    if max_files is not None:
-        files = files.orderBy("landed_at", "source_file").limit(max_files)
-    chosen = files.select("source_file", "landed_at")
-    batch = next_batch(spark, root)
-    rows = prepare(landed.join(chosen.select("source_file"), "source_file", "left_semi"))
-    rows.write.mode("overwrite").parquet(f"{root}/data/batch={batch}")
+    units = landed.select(F.col(unit_col).alias("_unit"),
+                          F.col(order_col).alias("_arrived")).distinct()
+    seen = ledger.select(F.col("unit").alias("_seen"))
+    units = units.join(seen, units["_unit"].cast("string") == seen["_seen"], "left_anti")
+    if max_units is not None:
+        units = units.orderBy("_arrived", "_unit").limit(max_units)
+    last = last_committed(spark, root)
+    batch = 0 if last is None else last + 1
+    rows = landed.join(units.select(F.col("_unit").alias(unit_col)), unit_col, "left_semi")
+    if mode == "append":
+        build(rows).write.mode("overwrite").parquet(f"{root}/data/batch={batch}")
+    else:
+        state = committed_state(spark, root)
+        build(state, rows).write.mode("overwrite").parquet(f"{root}/state/v={batch}")
     if stop_before_commit:
         return 0
-    # One small file per ledger entry, so the commit is a single atomic file creation.
-    entries = chosen.select("source_file", "landed_at",
-                            F.current_timestamp().alias("applied_at")).coalesce(1)
+    entries = units.select(F.col("_unit").cast("string").alias("unit"),
+                           F.col("_arrived").alias("arrived_at"),
+                           F.current_timestamp().alias("applied_at")).coalesce(1)
     entries.write.mode("overwrite").parquet(f"{root}/ledger/batch={batch}")
     return spark.read.parquet(f"{root}/ledger/batch={batch}").count()
