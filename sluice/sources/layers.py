@@ -105,7 +105,8 @@ def committed_state(spark: SparkSession, root: str) -> DataFrame | None:
 
 def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str,
                 order_col: str, build: Callable[..., DataFrame], mode: str = "append",
-                max_units: int | None = None, stop_before_commit: bool = False) -> int:
+                max_units: int | None = None, stop_before_commit: bool = False,
+                partition_by: list[str] | None = None) -> int:
     """Apply the next batch of unseen input units exactly once; returns units applied.
 
     ``landed`` holds input rows; ``unit_col`` names the unit applied as a whole
@@ -129,7 +130,10 @@ def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str
     batch = 0 if last is None else last + 1
     rows = landed.join(units.select(F.col("_unit").alias(unit_col)), unit_col, "left_semi")
     if mode == "append":
-        build(rows).write.mode("overwrite").parquet(f"{root}/data/batch={batch}")
+        writer = build(rows).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{root}/data/batch={batch}")
     else:
         state = committed_state(spark, root)
         build(state, rows).write.mode("overwrite").parquet(f"{root}/state/v={batch}")
