@@ -18,23 +18,39 @@ from sluice.operators.features import DAY_SECONDS, forward_fill, with_previous
 from sluice.operators.joins import time_range_join
 
 
-def rapid_rise_episodes(silver: DataFrame, flag: str = "rapid_rise_flag",
-                        bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """One row per episode: start, end, readings, total rise, peak level, any failure."""
-    rows = silver.select("site_id", "timestamp", "level_m", "level_change_m", flag,
-                         "possible_pump_failure_flag")
-    prior = with_previous(rows, values=(flag,), prefix="_prior_", bucket_seconds=bucket_seconds)
+def episode_rows(silver: DataFrame, flag: str = "rapid_rise_flag",
+                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Flagged silver rows, each with the ``episode_start`` of its run."""
+    prior = with_previous(silver, values=(flag,), prefix="_prior_", bucket_seconds=bucket_seconds)
     starts = prior.withColumn(
         "_start", F.when(F.col(flag) & ~F.coalesce(F.col(f"_prior_{flag}"), F.lit(False)),
                          F.col("timestamp")))
     filled = forward_fill(starts, "_start", "episode_start", bucket_seconds=bucket_seconds)
-    return (filled.filter(F.col(flag))
-                  .groupBy("site_id", "episode_start")
-                  .agg(F.max("timestamp").alias("episode_end"),
-                       F.count(F.lit(1)).alias("readings"),
-                       F.sum("level_change_m").alias("total_rise_m"),
-                       F.max("level_m").alias("peak_level_m"),
-                       F.max("possible_pump_failure_flag").alias("any_pump_failure")))
+    return filled.filter(F.col(flag)).drop("_start", f"_prior_{flag}")
+
+
+EPISODE_AGGREGATES = {
+    "episode_end": F.max("timestamp"),
+    "readings": F.count(F.lit(1)),
+    "total_rise_m": F.sum("level_change_m"),
+    "peak_level_m": F.max("level_m"),
+    "any_pump_failure": F.max("possible_pump_failure_flag"),
+}
+
+
+def rapid_rise_episodes(silver: DataFrame, flag: str = "rapid_rise_flag",
+                        bucket_seconds: int = DAY_SECONDS, extra: dict | None = None) -> DataFrame:
+    """One row per episode: start, end, readings, total rise, peak level, any failure.
+
+    ``extra`` adds named aggregate columns computed over the episode's rows.
+    """
+    rows = silver.select("site_id", "timestamp", "level_m", "level_change_m", flag,
+                         "possible_pump_failure_flag", "pump_status", "flow_lps",
+                         "level_rate_m_per_min", "high_level_flag")
+    aggs = {**EPISODE_AGGREGATES, **(extra or {})}
+    return (episode_rows(rows, flag, bucket_seconds)
+            .groupBy("site_id", "episode_start")
+            .agg(*[c.alias(n) for n, c in aggs.items()]))
 
 
 def failure_work_order_match(silver: DataFrame, work_orders: DataFrame,

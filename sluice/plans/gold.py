@@ -129,3 +129,40 @@ def approx_daily_site_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_quantiles_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.level_quantiles_by_site(silver_readings(spark, data_dir))
+
+
+def train_failure_classifier(spark: SparkSession, silver: DataFrame, work_orders: DataFrame,
+                             out_dir: str, holdout_days: int = 30) -> DataFrame:
+    """Split episodes at ``holdout_days`` before the last reading, train on the earlier
+    ones with the labels known then, store the model and the held-out metrics, and
+    return the scored held-out episodes."""
+    from sluice.operators import classifier as clf
+
+    last = silver.agg(F.max("timestamp")).first()[0]
+    if last is None:
+        raise ValueError("silver has no readings")
+    # One row per episode: store it once so training passes do not recompute silver.
+    write_layer(clf.episode_features(silver), f"{out_dir}/episodes")
+    features = read_layer(spark, f"{out_dir}/episodes")
+    cutoff = F.lit(last).cast("timestamp_ntz") - F.expr(f"INTERVAL {holdout_days} DAYS")
+    cutoff_instant = cutoff.cast("timestamp")
+    history = features.filter(F.col("episode_start") < cutoff)
+    train_set = clf.label_episodes(history, work_orders, known_before=cutoff_instant)
+    held_out = clf.label_episodes(features.filter(F.col("episode_start") >= cutoff), work_orders)
+    model = clf.train(train_set)
+    model.write().overwrite().save(f"{out_dir}/model")
+    scored = clf.score(model, held_out)
+    scored.select("site_id", "episode_start", "label", "failure_probability") \
+          .write.mode("overwrite").parquet(f"{out_dir}/scores")
+    stored = read_layer(spark, f"{out_dir}/scores")
+    auc = clf.area_under_roc(stored)
+    counts = stored.agg(F.count(F.lit(1)).alias("scored")).first()["scored"]
+    spark.createDataFrame([(auc, counts)], "held_out_auc double, scored_episodes bigint") \
+         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    return stored.select("site_id", "episode_start", "failure_probability")
+
+
+def pump_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return train_failure_classifier(spark, silver_readings(spark, data_dir),
+                                    table(spark, data_dir, "work_orders"),
+                                    new_run_dir(spark, "pump_failure_classifier"))

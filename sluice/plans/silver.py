@@ -144,3 +144,25 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     from sluice.operators.cleaning import clean_readings as clean
     from sluice.sources.readings import typed_readings
     return clean(typed_readings(scada_readings(spark, data_dir)))
+
+
+EXPORT_COLUMNS = ["site_id", "timestamp", "level_m", "flow_lps", "pressure_bar", "pump_status",
+                  "source_system"]
+
+
+def export_readings_csv(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
+    """Replace the CSV export folder with silver's reading columns; return it read back
+    and typed as landed lines are, which reproduces silver's values exactly."""
+    from sluice.functions.parsing import parse_measure, parse_timestamp
+    from sluice.sources.files import read_csv_text, write_csv
+
+    write_csv(silver.select(EXPORT_COLUMNS), path)
+    text = read_csv_text(spark, path, EXPORT_COLUMNS)
+    return text.select("site_id", parse_timestamp("timestamp").alias("timestamp"),
+                       *[parse_measure(c).alias(c) for c in ("level_m", "flow_lps", "pressure_bar")],
+                       "pump_status", "source_system")
+
+
+def readings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_readings_csv(spark, silver_readings(spark, data_dir),
+                               new_run_dir(spark, "readings_csv"))

@@ -62,12 +62,26 @@ def read_layer(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+# Text options that make a CSV round trip exact: no white space trimmed, times
+# with all six fraction digits, null written as an empty field.
+CSV_EXACT = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a headered CSV folder (one header line per part file, no index)."""
-    (df.write.mode("overwrite")
-       .option("header", "true")
-       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-       .csv(path))
+    """Replace a headered CSV folder (one header line per part file, no index column)."""
+    df.write.mode("overwrite").options(**CSV_EXACT).csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """A headered CSV folder with every column read as text, nothing trimmed."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.options(**CSV_EXACT).schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
