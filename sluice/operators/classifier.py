@@ -21,15 +21,17 @@ from sluice.functions.keys import epoch_seconds
 from sluice.operators.episodes import rapid_rise_episodes
 from sluice.operators.joins import time_range_join
 
-FEATURE_AGGREGATES = {
-    "failure_rows": F.count_if(F.col("possible_pump_failure_flag")),
-    "high_rows": F.count_if(F.col("high_level_flag")),
-    "on_rows": F.count_if(F.col("pump_status") == "ON"),
-    "max_change_m": F.max("level_change_m"),
-    "mean_level_m": F.avg("level_m"),
-    "max_rate": F.max("level_rate_m_per_min"),
-    "mean_flow": F.avg("flow_lps"),
-}
+def feature_aggregates() -> dict:
+    """Extra per-episode aggregates used as features, by output column."""
+    return {
+        "failure_rows": F.count_if(F.col("possible_pump_failure_flag")),
+        "high_rows": F.count_if(F.col("high_level_flag")),
+        "on_rows": F.count_if(F.col("pump_status") == "ON"),
+        "max_change_m": F.max("level_change_m"),
+        "mean_level_m": F.avg("level_m"),
+        "max_rate": F.max("level_rate_m_per_min"),
+        "mean_flow": F.avg("flow_lps"),
+    }
 
 FEATURES = ["readings", "total_rise_m", "peak_level_m", "any_failure", "failure_rows",
             "high_rows", "on_share", "max_change_m", "mean_level_m", "max_rate", "mean_flow",
@@ -44,7 +46,7 @@ def _finite(c: str):
 
 def episode_features(silver: DataFrame) -> DataFrame:
     """Episodes with numeric features computed from their own readings only."""
-    eps = rapid_rise_episodes(silver, extra=FEATURE_AGGREGATES)
+    eps = rapid_rise_episodes(silver, extra=feature_aggregates())
     out = eps.withColumns({
         "any_failure": F.col("any_pump_failure").cast("double"),
         "on_share": F.col("on_rows") / F.col("readings"),

@@ -29,13 +29,15 @@ def episode_rows(silver: DataFrame, flag: str = "rapid_rise_flag",
     return filled.filter(F.col(flag)).drop("_start", f"_prior_{flag}")
 
 
-EPISODE_AGGREGATES = {
-    "episode_end": F.max("timestamp"),
-    "readings": F.count(F.lit(1)),
-    "total_rise_m": F.sum("level_change_m"),
-    "peak_level_m": F.max("level_m"),
-    "any_pump_failure": F.max("possible_pump_failure_flag"),
-}
+def episode_aggregates() -> dict:
+    """The published aggregates of an episode, by output column."""
+    return {
+        "episode_end": F.max("timestamp"),
+        "readings": F.count(F.lit(1)),
+        "total_rise_m": F.sum("level_change_m"),
+        "peak_level_m": F.max("level_m"),
+        "any_pump_failure": F.max("possible_pump_failure_flag"),
+    }
 
 
 def rapid_rise_episodes(silver: DataFrame, flag: str = "rapid_rise_flag",
@@ -47,7 +49,7 @@ def rapid_rise_episodes(silver: DataFrame, flag: str = "rapid_rise_flag",
     rows = silver.select("site_id", "timestamp", "level_m", "level_change_m", flag,
                          "possible_pump_failure_flag", "pump_status", "flow_lps",
                          "level_rate_m_per_min", "high_level_flag")
-    aggs = {**EPISODE_AGGREGATES, **(extra or {})}
+    aggs = {**episode_aggregates(), **(extra or {})}
     return (episode_rows(rows, flag, bucket_seconds)
             .groupBy("site_id", "episode_start")
             .agg(*[c.alias(n) for n, c in aggs.items()]))
