@@ -19,6 +19,12 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 MEASURE_TEXT = (r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
                 r"|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$")
 
+# Characters a decimal number may contain.
+DECIMAL_CHARS = "0123456789.eE+-"
+
+# Infinity spellings accepted for measures (compared in lower case).
+INFINITY_WORDS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
+
 # Integer text: optional sign, then ASCII digits only.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -34,9 +40,18 @@ def parse_timestamp(c: Column | str) -> Column:
 
 
 def parse_measure(c: Column | str) -> Column:
-    """Measure text -> DOUBLE; NaN, junk and null give null, 'inf' gives infinity."""
+    """Measure text -> DOUBLE; NaN, junk and null give null, 'inf' gives infinity.
+
+    Accepts exactly the texts matching ``MEASURE_TEXT``, without running a
+    regular expression: text made only of digits, '.', 'e', 'E', '+' and '-'
+    that ``try_cast`` reads as a number has that form (white space, type
+    suffixes, hexadecimal and NaN all contain other characters), and the
+    infinity spellings are compared directly.
+    """
     c = _col(c)
-    return F.when(c.rlike(MEASURE_TEXT), c.try_cast("double"))
+    decimal_chars_only = F.translate(c, DECIMAL_CHARS, "") == F.lit("")
+    infinity = F.lower(c).isin(INFINITY_WORDS)
+    return F.when((decimal_chars_only & (F.length(c) > 0)) | infinity, c.try_cast("double"))
 
 
 def parse_integer(c: Column | str) -> Column:

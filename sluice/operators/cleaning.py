@@ -34,11 +34,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Colu
 
 
 def valid_reading(status_col: str = "pump_status") -> Column:
-    """Silver's row filter: key and all measures present, measures >= 0, known status."""
+    """Silver's row filter: key and all measures present, measures >= 0, known status.
+
+    Measures come from ``parse_measure``, which never yields NaN, so ``m >= 0``
+    (false for null) is the whole test.  Each parsed column is referenced once:
+    Catalyst inlines the parsing into this filter when it pushes it to the scan.
+    """
     cond = F.col("site_id").isNotNull() & F.col("timestamp").isNotNull()
     for m in MEASURES:
-        # Typed measures are already null for NaN; isnan guards frames typed elsewhere.
-        cond = cond & F.col(m).isNotNull() & ~F.isnan(m) & (F.col(m) >= 0)
+        cond = cond & F.coalesce(F.col(m) >= 0, F.lit(False))
     return cond & F.col(status_col).isin(PUMP_STATUSES)
 
 
