@@ -9,7 +9,7 @@ from sluice.operators import approx, backtest, episodes, gold, risk
 from sluice.plans.data import table
 from sluice.plans.silver import silver_readings
 from sluice.session import new_run_dir
-from sluice.sources.files import read_layer, write_layer
+from sluice.sources.files import stage
 
 
 def _asset_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,7 @@ def build_gold(spark: SparkSession, silver: DataFrame, asset_classes: DataFrame,
         "dim_event": gold.dim_event(spark),
         "fact_readings": gold.fact_readings(silver),
     }
-    for name, df in tables.items():
-        write_layer(df, f"{out_dir}/{name}")
-    stored = {name: read_layer(spark, f"{out_dir}/{name}") for name in tables}
+    stored = {name: stage(spark, df, f"{out_dir}/{name}") for name, df in tables.items()}
     orphans = gold.fact_orphans(stored["fact_readings"], stored["dim_site"],
                                 stored["dim_date"], stored["dim_event"])
     if not orphans.isEmpty():
@@ -142,19 +140,25 @@ def train_failure_classifier(spark: SparkSession, silver: DataFrame, work_orders
     if last is None:
         raise ValueError("silver has no readings")
     # One row per episode: store it once so training passes do not recompute silver.
-    write_layer(clf.episode_features(silver), f"{out_dir}/episodes")
-    features = read_layer(spark, f"{out_dir}/episodes")
+    features = stage(spark, clf.episode_features(silver), f"{out_dir}/episodes")
     cutoff = F.lit(last).cast("timestamp_ntz") - F.expr(f"INTERVAL {holdout_days} DAYS")
     cutoff_instant = cutoff.cast("timestamp")
     history = features.filter(F.col("episode_start") < cutoff)
     train_set = clf.label_episodes(history, work_orders, known_before=cutoff_instant)
     held_out = clf.label_episodes(features.filter(F.col("episode_start") >= cutoff), work_orders)
-    model = clf.train(train_set)
-    model.write().overwrite().save(f"{out_dir}/model")
-    scored = clf.score(model, held_out)
-    scored.select("site_id", "episode_start", "label", "failure_probability") \
-          .write.mode("overwrite").parquet(f"{out_dir}/scores")
-    stored = read_layer(spark, f"{out_dir}/scores")
+    classes = train_set.agg(F.count_if(F.col("label") > 0).alias("p"),
+                            F.count_if(F.col("label") <= 0).alias("n")).first()
+    if classes["p"] and classes["n"]:
+        model = clf.train(train_set)
+        model.write().overwrite().save(f"{out_dir}/model")
+        scored = clf.score(model, held_out)
+    else:
+        # One class only before the cutoff: no model can be fitted; score with the base rate.
+        total = (classes["p"] or 0) + (classes["n"] or 0)
+        rate = float(classes["p"] or 0) / total if total else 0.0
+        scored = held_out.withColumn("failure_probability", F.lit(rate))
+    stored = stage(spark, scored.select("site_id", "episode_start", "label", "failure_probability"),
+                   f"{out_dir}/scores")
     auc = clf.area_under_roc(stored)
     counts = stored.agg(F.count(F.lit(1)).alias("scored")).first()["scored"]
     spark.createDataFrame([(auc, counts)], "held_out_auc double, scored_episodes bigint") \

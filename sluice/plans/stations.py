@@ -10,7 +10,7 @@ from sluice.plans.data import station_payloads
 from sluice.schemas import STATION_COLUMNS
 from sluice.session import new_run_dir
 from sluice.sources import stations as src
-from sluice.sources.files import read_layer, write_layer
+from sluice.sources.files import stage, write_layer
 from sluice.sources.layers import apply_batch, committed_state
 
 
@@ -37,8 +37,7 @@ def ingest_stations(spark: SparkSession, payloads: DataFrame, out_dir: str) -> D
     if items.isEmpty():
         raise ValueError("no station payload yielded any item")
     write_layer(src.payload_errors(payloads), f"{out_dir}/payload_errors")
-    write_layer(ops.clean_stations(items), f"{out_dir}/stations")
-    stored = read_layer(spark, f"{out_dir}/stations")
+    stored = stage(spark, ops.clean_stations(items), f"{out_dir}/stations")
     write_layer(ops.null_counts(stored, STATION_COLUMNS), f"{out_dir}/null_counts")
     return stored
 
@@ -55,9 +54,8 @@ def station_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_station_gate(spark: SparkSession, items: DataFrame, out_dir: str) -> DataFrame:
     """Gate job: write passed items and quarantine rejects with their rule names."""
     assessed = ops.assess_items(items)
-    write_layer(ops.gate_passed(assessed), f"{out_dir}/passed")
     write_layer(ops.gate_rejects(assessed), f"{out_dir}/quarantine")
-    return read_layer(spark, f"{out_dir}/passed")
+    return stage(spark, ops.gate_passed(assessed), f"{out_dir}/passed")
 
 
 def station_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,16 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and return the stored copy.
+
+    Cuts the lineage: later steps read the stored rows instead of recomputing
+    ``df``.  The schema is passed back explicitly, so an empty result reads fine.
+    """
+    write_layer(df, path)
+    return read_layer(spark, path, schema=df.schema)
+
+
 def verify_write(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a written layer back: one row with its stored row and column counts."""
     stored = read_layer(spark, path, fmt)
