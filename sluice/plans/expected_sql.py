@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 Each ``sql/<name>.sql`` file is one SELECT.  A first-line comment
-``-- uses: a, b`` names the intermediate results it reads; ``reference_sql``
+``-- uses: a, b`` names the intermediate results it reads; ``expected_sql``
 prepends them (and what they use) as common table expressions, so every
 statement runs on its own over views named after the source tables.  The tests
 compare the Spark queries with these statements.
@@ -37,7 +37,7 @@ def _dependencies(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """One self-contained statement for ``name``."""
     deps = _dependencies(name, [])
     body = _body(name)[1]

@@ -1,4 +1,4 @@
-"""Compare a Spark query with its reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark query with its expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 
 import duckdb
 
-from sluice.plans.reference_sql import reference_sql
+from sluice.plans.expected_sql import expected_sql
 
 TABLES = ["scada_readings", "station_payloads", "grid_pages", "work_orders", "asset_classes"]
 
@@ -61,11 +61,11 @@ def duck_rows(con, sql, columns):
 
 def assert_same_rows(df, data_dir: str, name: str, ordered: bool = False,
                      drop: tuple[str, ...] = ()) -> int:
-    """Assert the query's rows equal the reference SQL's rows (as multisets or in order)."""
+    """Assert the query's rows equal the expected SQL's rows (as multisets or in order)."""
     columns = [c for c in df.columns if c not in drop]
     got = spark_rows(df, columns)
     con = duck_connection(data_dir)
-    want = duck_rows(con, reference_sql(name), columns)
+    want = duck_rows(con, expected_sql(name), columns)
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     if got != want:
@@ -73,6 +73,6 @@ def assert_same_rows(df, data_dir: str, name: str, ordered: bool = False,
         only_got = [r for r in got if r not in ws][:5]
         only_want = [r for r in want if r not in gs][:5]
         raise AssertionError(
-            f"{name}: {len(got)} rows vs {len(want)} reference rows\n"
-            f"only in query: {only_got}\nonly in reference: {only_want}")
+            f"{name}: {len(got)} rows vs {len(want)} expected rows\n"
+            f"only in query: {only_got}\nonly in expected: {only_want}")
     return len(got)
