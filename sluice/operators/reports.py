@@ -128,3 +128,27 @@ def site_daily_summary(silver: DataFrame) -> DataFrame:
                        F.avg("pressure_bar").alias("avg_pressure_bar"),
                        F.count_if(F.col("rapid_rise_flag")).alias("rapid_rises"),
                        F.count_if(F.col("possible_pump_failure_flag")).alias("pump_failures")))
+
+
+def site_interval_profile(silver: DataFrame, gap_minutes: float = 60.0,
+                          accuracy: int = 10_000) -> DataFrame:
+    """Per site: how regularly it reports.
+
+    Readings, first and last reading time, approximate median and 95th
+    percentile of the minutes between consecutive clean readings, the longest
+    gap, and how many gaps exceed ``gap_minutes``.  One partially aggregated
+    pass over silver (the percentiles are mergeable sketches).
+    """
+    minutes = F.col("minutes_since_previous")
+    q = F.percentile_approx(minutes, [0.5, 0.95], accuracy)
+    return (silver.groupBy("site_id")
+                  .agg(F.count(F.lit(1)).alias("readings"),
+                       F.min("timestamp").alias("first_reading_at"),
+                       F.max("timestamp").alias("last_reading_at"),
+                       q.alias("_q"),
+                       F.max(minutes).alias("longest_gap_minutes"),
+                       F.count_if(minutes > F.lit(float(gap_minutes))).alias("long_gaps"))
+                  .select("site_id", "readings", "first_reading_at", "last_reading_at",
+                          F.col("_q")[0].alias("median_interval_minutes"),
+                          F.col("_q")[1].alias("p95_interval_minutes"),
+                          "longest_gap_minutes", "long_gaps"))

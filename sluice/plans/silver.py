@@ -166,3 +166,8 @@ def export_readings_csv(spark: SparkSession, silver: DataFrame, path: str) -> Da
 def readings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_readings_csv(spark, silver_readings(spark, data_dir),
                                new_run_dir(spark, "readings_csv"))
+
+
+def site_interval_profile(spark: SparkSession, data_dir: str, gap_minutes: float = 60.0) -> DataFrame:
+    """How regularly each site reports: typical and worst intervals between clean readings."""
+    return reports.site_interval_profile(silver_readings(spark, data_dir), gap_minutes)
