@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.features import add_reading_features
+from sluice.operators.frames import derive_status
 
 # A time bucket wider than any reading history (about 3,000 years).
 WHOLE_HISTORY_SECONDS = 10**11
@@ -44,12 +45,7 @@ def inject_ramp(clean: DataFrame, start: int = 10, length: int = 5, low: float =
     in_ramp = F.col("position").between(start, span - 1)
     ramp = F.lit(low) + (F.col("position") - F.lit(start)) * F.lit(step)
     level = F.when(in_ramp, F.col("level_m") + ramp).otherwise(F.col("level_m"))
-    planted = head.withColumns({
-        "pump_status": F.when(level > F.lit(threshold), "ON").otherwise("AUTO"),
-        "level_m": F.bround(level, 2),
-        "flow_lps": F.bround("flow_lps", 2),
-        "pressure_bar": F.bround("pressure_bar", 2),
-    })
+    planted = derive_status(head.withColumn("level_m", level), threshold)
     # At most ``span`` rows per site remain, so one time bucket per site is enough.
     flagged = add_reading_features(planted, bucket_seconds=WHOLE_HISTORY_SECONDS)
     window_rows = flagged.filter(in_ramp)

@@ -126,6 +126,8 @@ def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str
     units = units.join(seen, units["_unit"].cast("string") == seen["_seen"], "left_anti")
     if max_units is not None:
         units = units.orderBy("_arrived", "_unit").limit(max_units)
+    if units.isEmpty():
+        return 0
     last = last_committed(spark, root)
     batch = 0 if last is None else last + 1
     rows = landed.join(units.select(F.col("_unit").alias(unit_col)), unit_col, "left_semi")
