@@ -35,14 +35,20 @@ def site_partition_key(site: Column | str) -> Column:
         F.concat(F.lit("~md5-"), F.md5(s)))
 
 
-def write_by_site(df: DataFrame, path: str, site_col: str = "site_id") -> None:
-    """Replace the layer at ``path``, one folder per site.
+def cluster_by_site(df: DataFrame) -> DataFrame:
+    """Cluster rows by ``site_partition`` before a partitioned write.
 
-    Rows are clustered by the partition value first, so each task writes few
-    folders instead of one file per site per task.
+    Range partitioning on (site, row hash): Spark samples the keys, so small
+    sites share a task (few files per folder) while a site holding a large
+    share of the rows is split over several tasks instead of one writer.
     """
+    return df.repartitionByRange(F.col(SITE_PARTITION), F.xxhash64(*df.columns))
+
+
+def write_by_site(df: DataFrame, path: str, site_col: str = "site_id") -> None:
+    """Replace the layer at ``path``, one folder per site."""
     keyed = df.withColumn(SITE_PARTITION, site_partition_key(site_col))
-    (keyed.repartition(SITE_PARTITION).write.mode("overwrite")
+    (cluster_by_site(keyed).write.mode("overwrite")
           .partitionBy(SITE_PARTITION).parquet(path))
 
 
