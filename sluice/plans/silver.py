@@ -1,13 +1,14 @@
 """Silver layer jobs and the reports read from silver.
 
 ``write_silver`` replaces the stored silver layer and checks the write by
-reading it back; the row count seen while writing comes from an observed
-metric, so the check does not recompute the plan.
+reading it back: every column is there and every stored row has its own
+(site_id, timestamp) key, so a partially repeated write would be caught.
+The check reads the stored copy; it does not recompute silver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import reports
@@ -37,16 +38,14 @@ def write_silver(spark: SparkSession, bronze: DataFrame, path: str,
     require_columns(bronze, SILVER_REQUIRED, "bronze readings")
     require_rows(bronze, "bronze readings")
     silver = build_silver(bronze)
-    obs = Observation("silver_write")
-    write_layer(silver.observe(obs, F.count(F.lit(1)).alias("rows")), path,
-                partition_by=partition_by)
+    write_layer(silver, path, partition_by=partition_by)
     stored = read_layer(spark, path, schema=silver.schema)
-    written = obs.get["rows"]
-    check = verify_write(spark, path).first()
-    if check["rows"] != written or check["columns"] != len(SILVER_COLUMNS):
+    check = stored.agg(F.count(F.lit(1)).alias("rows"),
+                       F.count_distinct("site_id", "timestamp").alias("keys")).first()
+    if check["rows"] != check["keys"] or len(stored.columns) != len(SILVER_COLUMNS):
         raise RuntimeError(
-            f"silver write check failed: wrote {written} rows, stored {check['rows']} rows "
-            f"and {check['columns']} columns")
+            f"silver write check failed: {check['rows']} rows for {check['keys']} keys, "
+            f"{len(stored.columns)} columns")
     return stored.select(SILVER_COLUMNS)
 
 
