@@ -35,14 +35,20 @@ def site_partition_key(site: Column | str) -> Column:
         F.concat(F.lit("~md5-"), F.md5(s)))
 
 
-def cluster_by_site(df: DataFrame) -> DataFrame:
-    """Cluster rows by ``site_partition`` before a partitioned write.
+def cluster_for_write(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
 
-    Range partitioning on (site, row hash): Spark samples the keys, so small
-    sites share a task (few files per folder) while a site holding a large
-    share of the rows is split over several tasks instead of one writer.
+    Range partitioning on (partition columns, row hash): Spark samples the
+    keys, so small partitions share a task (few files per folder) while a
+    partition holding a large share of the rows is split over several tasks
+    instead of one writer.
     """
-    return df.repartitionByRange(F.col(SITE_PARTITION), F.xxhash64(*df.columns))
+    return df.repartitionByRange(*[F.col(c) for c in columns], F.xxhash64(*df.columns))
+
+
+def cluster_by_site(df: DataFrame) -> DataFrame:
+    """``cluster_for_write`` on ``site_partition``."""
+    return cluster_for_write(df, [SITE_PARTITION])
 
 
 def write_by_site(df: DataFrame, path: str, site_col: str = "site_id") -> None:
@@ -112,8 +118,9 @@ def committed_state(spark: SparkSession, root: str) -> DataFrame | None:
 def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str,
                 order_col: str, build: Callable[..., DataFrame], mode: str = "append",
                 max_units: int | None = None, stop_before_commit: bool = False,
-                partition_by: list[str] | None = None) -> int:
-    """Apply the next batch of unseen input units exactly once; returns units applied.
+                partition_by: list[str] | None = None) -> int | None:
+    """Apply the next batch of unseen input units exactly once; returns its batch number
+    (None when there was nothing new, or when stopped before the commit).
 
     ``landed`` holds input rows; ``unit_col`` names the unit applied as a whole
     (a file, a payload) and ``order_col`` its arrival time.  Units already in
@@ -133,12 +140,15 @@ def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str
     if max_units is not None:
         units = units.orderBy("_arrived", "_unit").limit(max_units)
     if units.isEmpty():
-        return 0
+        return None
     last = last_committed(spark, root)
     batch = 0 if last is None else last + 1
     rows = landed.join(units.select(F.col("_unit").alias(unit_col)), unit_col, "left_semi")
     if mode == "append":
-        writer = build(rows).write.mode("overwrite")
+        out = build(rows)
+        if partition_by:
+            out = cluster_for_write(out, partition_by)
+        writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{root}/data/batch={batch}")
@@ -146,9 +156,10 @@ def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str
         state = committed_state(spark, root)
         build(state, rows).write.mode("overwrite").parquet(f"{root}/state/v={batch}")
     if stop_before_commit:
-        return 0
+        return None
+    # One small file per ledger entry, so the commit is a single atomic file creation.
     entries = units.select(F.col("_unit").cast("string").alias("unit"),
                            F.col("_arrived").alias("arrived_at"),
                            F.current_timestamp().alias("applied_at")).coalesce(1)
     entries.write.mode("overwrite").parquet(f"{root}/ledger/batch={batch}")
-    return spark.read.parquet(f"{root}/ledger/batch={batch}").count()
+    return batch
