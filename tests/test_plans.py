@@ -36,3 +36,32 @@ def test_one_site_reads_one_folder(spark):
     assert "PartitionFilters: [isnotnull(site_partition" in scan
     assert "(site_partition#" in scan and f"= {site})" in scan
     assert one.count() == rows.filter(rows.site_id == site).count()
+
+
+def test_gate_pre_aggregates_before_shuffling(spark):
+    from sluice.plans import quality
+
+    plan = _plan(quality.readings_rule_counts(spark, data_dir("sf0.001")))
+    # Copy collapse and first-line search both run a partial aggregate map-side.
+    assert "partial_count" in plan
+    assert "partial_min(struct(" in plan
+
+
+def test_time_window_match_is_bucketed(spark):
+    from sluice.plans import gold
+
+    plan = _plan(gold.failure_work_order_match(spark, data_dir("sf0.001")))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    join_lines = [line for line in plan.splitlines() if "Join" in line and "_jb" in line]
+    assert join_lines, "the range match is an equi-join on the time bucket"
+
+
+def test_fact_table_needs_no_join(spark):
+    from sluice.operators.gold import fact_readings
+    from sluice.operators.silver import build_silver
+
+    silver = build_silver(bronze_readings(spark, data_dir("sf0.001")))
+    silver_plan = _plan(silver)
+    fact_plan = _plan(fact_readings(silver))
+    assert fact_plan.count("Join") == silver_plan.count("Join")
+    assert fact_plan.count("Exchange") == silver_plan.count("Exchange")
