@@ -74,7 +74,8 @@ def station_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.gate_summary(ops.assess_items(_items(spark, data_dir)))
 
 
-def _merge(state: DataFrame | None, rows: DataFrame) -> DataFrame:
+def merge_station_batch(state: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """New station snapshot state from the current state and a batch of responses."""
     update = ops.snapshot_of(src.station_items(rows))
     return update if state is None else ops.merge_snapshots(state, update)
 
@@ -89,9 +90,9 @@ def upsert_snapshots(spark: SparkSession, payloads: DataFrame, root: str,
     for k, cutoff in enumerate(cutoffs):
         visible = payloads.filter(F.col("fetched_at") <= F.lit(cutoff)) if cutoff is not None else payloads
         if stop_in_run == k:
-            apply_batch(spark, root, visible, "payload_id", "fetched_at", _merge,
+            apply_batch(spark, root, visible, "payload_id", "fetched_at", merge_station_batch,
                         mode="replace", stop_before_commit=True)
-        apply_batch(spark, root, visible, "payload_id", "fetched_at", _merge, mode="replace")
+        apply_batch(spark, root, visible, "payload_id", "fetched_at", merge_station_batch, mode="replace")
     state = committed_state(spark, root)
     return ops.snapshot_table(state)
 
