@@ -85,6 +85,17 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType | str,
+                 partition_by: list[str]) -> None:
+    """Create ``path`` as an empty partitioned table if it does not exist yet.
+
+    Appending no rows with ``partitionBy`` writes only the folder's success
+    marker, so later partition folders are unaffected and reads of a table
+    that has no batches yet return an empty frame instead of failing.
+    """
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Input units (files, payloads) applied by committed batches; empty before any run."""
     try:
@@ -132,6 +143,7 @@ def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str
     overwrites its own uncommitted output.  ``stop_before_commit`` simulates a
     stop between the two writes.
     """
+    ensure_table(spark, f"{root}/ledger", LEDGER_SCHEMA, ["batch"])
     ledger = read_ledger(spark, root)
     units = landed.select(F.col(unit_col).alias("_unit"),
                           F.col(order_col).alias("_arrived")).distinct()
