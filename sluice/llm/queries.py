@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluice.llm.packing import pack_documents
 from sluice.llm.pii import KINDS as PII_KINDS
 from sluice.llm.pii import find_pii
+from sluice.llm.repeats import cut_repeats
 from sluice.llm.secrets import KINDS as SECRET_KINDS
 from sluice.llm.secrets import find_secrets
 from sluice.llm.spans import count_kind, listed
@@ -46,3 +47,11 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count_kind(F.col("fixed_secrets"), k).alias(f"n_{k}") for k in SECRET_KINDS],
         F.sha2(listed(F.col("fixed_secrets")), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur more than once."""
+    left = cut_repeats(documents(spark, data_dir))
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), "[ \\x09-\\x0D]+"), lambda w: w != "")
+    return left.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
