@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.neardup import near_duplicates
 from sluice.llm.packing import pack_documents
 from sluice.llm.pii import KINDS as PII_KINDS
 from sluice.llm.pii import find_pii
@@ -55,3 +56,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     words = F.filter(F.split(F.coalesce("text", F.lit("")), "[ \\x09-\\x0D]+"), lambda w: w != "")
     return left.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates and whether it is the one to keep."""
+    return near_duplicates(documents(spark, data_dir))
