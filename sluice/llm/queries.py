@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.fingerprints import fingerprint_documents
 from sluice.llm.neardup import near_duplicates
 from sluice.llm.packing import pack_documents
 from sluice.llm.pii import KINDS as PII_KINDS
@@ -61,3 +62,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates and whether it is the one to keep."""
     return near_duplicates(documents(spark, data_dir))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint against those of an edited copy and of the next document."""
+    marked = fingerprint_documents(documents(spark, data_dir))
+    return marked.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                         "edited_fingerprint", "near_edited", "near_next")
