@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.fingerprints import fingerprint_documents
 from sluice.llm.neardup import near_duplicates
+from sluice.llm.neighbours import nearest_neighbours
 from sluice.llm.packing import pack_documents
 from sluice.llm.pii import KINDS as PII_KINDS
 from sluice.llm.pii import find_pii
@@ -69,3 +70,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = fingerprint_documents(documents(spark, data_dir))
     return marked.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
                          "edited_fingerprint", "near_edited", "near_next")
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = read_parquet(spark, table_path(data_dir, "embeddings"))
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, 10)
