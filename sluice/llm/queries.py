@@ -17,6 +17,7 @@ from sluice.llm.repeats import cut_repeats
 from sluice.llm.secrets import KINDS as SECRET_KINDS
 from sluice.llm.secrets import find_secrets
 from sluice.llm.spans import count_kind, listed
+from sluice.llm.subwords import decode_ids, encode_texts
 from sluice.sources.files import read_parquet, table_path
 
 
@@ -76,3 +77,10 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = read_parquet(spark, table_path(data_dir, "embeddings"))
     return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, 10)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, as count and checksum, and the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = decode_ids(encode_texts(documents(spark, data_dir), model), model)
+    return decoded.select("doc_id", "n_ids", "ids_crc32", F.sha2("text", 256).alias("decoded_sha256"))

@@ -34,26 +34,15 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class WordTokenizer:
-    """Encodes distinct words and remembers up to ``CACHED_WORDS`` of them."""
+class CachingEncoder:
+    """Encodes the distinct words of texts and remembers up to ``CACHED_WORDS`` of them.
 
-    def __init__(self, path: str):
-        self.full = Tokenizer.from_file(path)
-        self.full.no_padding()
-        self.full.no_truncation()
-        with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
-        special = {t.content for t in self.full.get_added_tokens_decoder().values()}
-        symbol = _byte_of_symbol()
-        ranks: dict[bytes, int] = {}
-        for token, number in vocabulary.items():
-            if token not in special:
-                ended = token.endswith(END_OF_WORD) and token != END_OF_WORD
-                stem = token[:-len(END_OF_WORD)] if ended else token
-                ranks.setdefault(bytes(symbol[c] for c in stem) + b" " * ended, number)
-        self.plain = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks,
-                                       special_tokens={})
-        self.line = ranks[b"\n"]
+    Subclasses say how texts fall into words (``split``) and what ids words have (``encode_words``).
+    """
+
+    split = staticmethod(split_words)
+
+    def __init__(self):
         self.forget()
 
     def forget(self) -> None:
@@ -63,25 +52,11 @@ class WordTokenizer:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(first, ids): word ``i`` has ids ``first[i]:first[i + 1]``."""
-        plain = [bool(PLAIN.fullmatch(w)) and "<|" not in w for w in words]
-        text = "".join(w + "\n" if ok else "\n" for w, ok in zip(words, plain))
-        ids = np.array(self.plain.encode_ordinary(PIECES.sub(r"\g<0> ", text.lower())), np.uint32)
-        ends = np.flatnonzero(ids == self.line)
-        counts = np.diff(ends, prepend=-1) - 1
-        ids = np.delete(ids, ends)
-        odd = [i for i, ok in enumerate(plain) if not ok]
-        if odd:
-            found = self.full.encode_batch([words[i] for i in odd], add_special_tokens=False)
-            at = np.concatenate([[0], np.cumsum(counts)])[odd]
-            sizes = [len(x.ids) for x in found]
-            ids = np.insert(ids, np.repeat(at, sizes),
-                            np.array([k for x in found for k in x.ids], np.uint32))
-            counts[odd] = sizes
-        return np.concatenate([[0], np.cumsum(counts)]), ids
+        raise NotImplementedError
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(first, ids) of whole texts: text ``i`` has ids ``first[i]:first[i + 1]``."""
-        first, start, end, hashes, data = split_words(texts)
+        first, start, end, hashes, data = self.split(texts)
         distinct, where, word = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.known, distinct)
         new = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] != distinct
@@ -110,6 +85,46 @@ class WordTokenizer:
         self.first = np.concatenate([[0], np.cumsum(sizes)])
 
 
+class WordTokenizer(CachingEncoder):
+    """Ids of a lower-casing word BPE file."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.full = Tokenizer.from_file(path)
+        self.full.no_padding()
+        self.full.no_truncation()
+        with open(path, encoding="utf-8") as f:
+            vocabulary = json.load(f)["model"]["vocab"]
+        special = {t.content for t in self.full.get_added_tokens_decoder().values()}
+        symbol = _byte_of_symbol()
+        ranks: dict[bytes, int] = {}
+        for token, number in vocabulary.items():
+            if token not in special:
+                ended = token.endswith(END_OF_WORD) and token != END_OF_WORD
+                stem = token[:-len(END_OF_WORD)] if ended else token
+                ranks.setdefault(bytes(symbol[c] for c in stem) + b" " * ended, number)
+        self.plain = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks,
+                                       special_tokens={})
+        self.line = ranks[b"\n"]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = [bool(PLAIN.fullmatch(w)) and "<|" not in w for w in words]
+        text = "".join(w + "\n" if ok else "\n" for w, ok in zip(words, plain))
+        ids = np.array(self.plain.encode_ordinary(PIECES.sub(r"\g<0> ", text.lower())), np.uint32)
+        ends = np.flatnonzero(ids == self.line)
+        counts = np.diff(ends, prepend=-1) - 1
+        ids = np.delete(ids, ends)
+        odd = [i for i, ok in enumerate(plain) if not ok]
+        if odd:
+            found = self.full.encode_batch([words[i] for i in odd], add_special_tokens=False)
+            at = np.concatenate([[0], np.cumsum(counts)])[odd]
+            sizes = [len(x.ids) for x in found]
+            ids = np.insert(ids, np.repeat(at, sizes),
+                            np.array([k for x in found for k in x.ids], np.uint32))
+            counts[odd] = sizes
+        return np.concatenate([[0], np.cumsum(counts)]), ids
+
+
 def ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``values[starts[i]:starts[i] + sizes[i]]`` for all ``i``, one after the other."""
     ends = np.cumsum(sizes)

@@ -78,27 +78,21 @@ def _boundaries(data: np.ndarray, offsets: np.ndarray, space: np.ndarray):
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def split_words(column: pa.Array, fold_case: bool = False):
-    """Words of all texts in a column.
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hash of each byte range; ranges follow each other and don't overlap.
 
-    Returns ``(first, start, end, hash, data)``: words ``first[i]:first[i + 1]`` belong to text
-    ``i``; ``start`` and ``end`` are byte positions in ``data``. With ``fold_case`` the letters
-    A-Z hash as a-z. Words longer than the working window are hashed piece by piece.
+    With ``fold_case`` the letters A-Z hash as a-z. Ranges longer than the working window are
+    hashed piece by piece.
     """
-    up, down, value, lower, space = _tables()
+    up, down, value, lower, _ = _tables()
     value = lower if fold_case else value
-    offsets, data = text_buffers(column)
-    if not len(data):
-        none = np.zeros(0, np.int64)
-        return np.zeros(len(offsets), np.int64), none, none, np.zeros(0, np.uint64), data
-    start, end = _boundaries(data, offsets, space)
     hashes = np.zeros(len(start), np.uint64)
     done = 0
     with np.errstate(over="ignore"):
         while done < len(start):
             lo = start[done]
             upto = int(np.searchsorted(end, lo + WINDOW_BYTES, "right"))
-            if upto == done:                       # one word longer than the window
+            if upto == done:                       # one range longer than the window
                 h = np.uint64(0)
                 for at in range(lo, end[done], WINDOW_BYTES):
                     part = data[at:min(at + WINDOW_BYTES, end[done])]
@@ -112,8 +106,21 @@ def split_words(column: pa.Array, fold_case: bool = False):
             s, e = start[done:upto] - lo, end[done:upto] - lo
             hashes[done:upto] = (total[e] - total[s]) * down[s] + (e - s).astype(np.uint64)
             done = upto
-        hashes = mix(hashes)
-    return np.searchsorted(start, offsets, "left"), start, end, hashes, data
+        return mix(hashes)
+
+
+def split_words(column: pa.Array, fold_case: bool = False):
+    """Words of all texts in a column.
+
+    Returns ``(first, start, end, hash, data)``: words ``first[i]:first[i + 1]`` belong to text
+    ``i``; ``start`` and ``end`` are byte positions in ``data``.
+    """
+    offsets, data = text_buffers(column)
+    if not len(data):
+        none = np.zeros(0, np.int64)
+        return np.zeros(len(offsets), np.int64), none, none, np.zeros(0, np.uint64), data
+    start, end = _boundaries(data, offsets, _tables()[-1])
+    return np.searchsorted(start, offsets, "left"), start, end, hash_spans(data, start, end, fold_case), data
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
