@@ -13,6 +13,7 @@ from sluice.llm.neighbours import nearest_neighbours
 from sluice.llm.packing import pack_documents
 from sluice.llm.pii import KINDS as PII_KINDS
 from sluice.llm.pii import find_pii
+from sluice.llm.quality import held_out, score_quality, train_quality
 from sluice.llm.repeats import cut_repeats
 from sluice.llm.secrets import KINDS as SECRET_KINDS
 from sluice.llm.secrets import find_secrets
@@ -84,3 +85,12 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     model = tokenizer_file("piece_bpe_32k.model")
     decoded = decode_ids(encode_texts(documents(spark, data_dir), model), model)
     return decoded.select("doc_id", "n_ids", "ids_crc32", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; every fifth id is held out from learning."""
+    docs = documents(spark, data_dir)
+    labels = read_parquet(spark, table_path(data_dir, "labels")).where(~held_out())
+    scored = score_quality(docs, train_quality(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
