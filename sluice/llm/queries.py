@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.fingerprints import fingerprint_documents
+from sluice.llm.language import declared_language, identify_language, page_text, train_trigrams, url_host
 from sluice.llm.neardup import near_duplicates
 from sluice.llm.neighbours import nearest_neighbours
 from sluice.llm.packing import pack_documents
@@ -94,3 +95,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quality(docs, train_quality(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, learnt from documents of known language."""
+    languages, likelihood = train_trigrams(documents(spark, data_dir))
+    html, url = F.col("html"), F.col("url")
+    return identify_language(read_parquet(spark, table_path(data_dir, "pages")), languages, likelihood, "page_id",
+                             page_text(html), declared_language(html), url_host(url))

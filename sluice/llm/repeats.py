@@ -8,7 +8,7 @@ block; equal blocks are compared once, whole, and the others window by window at
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +66,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
-                seed: int = SEED) -> DataFrame:
+                seed: int = SEED, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every word covered by a ``window`` of words that also starts elsewhere.
 
     One row per document: the id, ``text`` without those words (other text stays as it is, a null
@@ -77,7 +77,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spark = docs.sparkSession
     ship_package(spark)
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Carried columns stay in one struct, so that the texts are shuffled once for both joins below.
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+        F.struct(F.lit(0).alias("_"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]).alias("rest"))
+    rest = texts.schema["rest"].dataType.simpleString()
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,8 +133,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 counts = np.concatenate([[0], np.cumsum(gone)])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(lo, hi - lo), _without(column, start, gone),
-                     pa.array(np.diff(first)), pa.array(counts[first[1:]] - counts[first[:-1]])],
-                    ["id", "text", "n_words", "n_removed"])
+                     pa.array(np.diff(first)), pa.array(counts[first[1:]] - counts[first[:-1]]),
+                     batch.column("rest").slice(lo, hi - lo)],
+                    ["id", "text", "n_words", "n_removed", "rest"])
 
     repeated = (texts.mapInArrow(seeds, f"seed long, id {kind}, at int").groupBy("seed")
                 .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"))
@@ -146,9 +151,10 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     covered = (found.select("id", "at", "block").join(flags, "block")
                .groupBy("id").agg(F.collect_set(F.struct("at", "flags")).alias("found")))
     nothing = F.array().cast("array<struct<at:int,flags:bigint>>")
-    out = texts.join(covered, "id", "left").select("id", "text", F.coalesce("found", nothing).alias("found"))
-    return (out.mapInArrow(cut, f"id {kind}, text string, n_words long, n_removed long")
-            .withColumnRenamed("id", id_col))
+    out = texts.join(covered, "id", "left").select("id", "text", "rest", F.coalesce("found", nothing).alias("found"))
+    return (out.mapInArrow(cut, f"id {kind}, text string, n_words long, n_removed long, rest {rest}")
+            .select(F.col("id").alias(id_col), F.col("text").alias(text_col), "n_words", "n_removed",
+                    *[F.col(f"rest.c{i}").alias(c) for i, c in enumerate(carry)]))
 
 
 def _without(column: pa.Array, start: np.ndarray, gone: np.ndarray) -> pa.Array:
