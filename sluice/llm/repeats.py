@@ -146,8 +146,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     distinct = found.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("windows"))
     windows = distinct.select("block", "n", F.posexplode("windows").alias("step", "window"))
     again = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
-    flags = (windows.join(again, "window").groupBy("block")
-             .agg(F.sum(F.expr("shiftleft(1L, step)")).alias("flags")))
+    # Grouping by n too keeps this branch equal to the one above, so its shuffle is used again.
+    flags = (windows.join(again, "window").groupBy("block", "n")
+             .agg(F.sum(F.expr("shiftleft(1L, step)")).alias("flags")).drop("n"))
     covered = (found.select("id", "at", "block").join(flags, "block")
                .groupBy("id").agg(F.collect_set(F.struct("at", "flags")).alias("found")))
     nothing = F.array().cast("array<struct<at:int,flags:bigint>>")
