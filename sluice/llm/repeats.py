@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from sluice.llm.cluster import ship_package
 from sluice.llm.words import mix, shingle_hashes, split_words, text_buffers, text_slices
+from sluice.session import new_run_dir
+from sluice.sources.files import stage
 
 WINDOW = 35
 SEED = 12
@@ -137,8 +139,10 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      batch.column("rest").slice(lo, hi - lo)],
                     ["id", "text", "n_words", "n_removed", "rest"])
 
-    repeated = (texts.mapInArrow(seeds, f"seed long, id {kind}, at int").groupBy("seed")
-                .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"))
+    # Written down, so that the join with them can split a seed that very many documents share.
+    repeated = stage(spark, texts.mapInArrow(seeds, f"seed long, id {kind}, at int").groupBy("seed")
+                     .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"),
+                     new_run_dir(spark, "repeated_seeds"))
     places = (texts.mapInArrow(seeds, f"seed long, id {kind}, at int").join(repeated, "seed")
               .groupBy("id").agg(F.collect_set("at").alias("places")))
     found = texts.join(places, "id").mapInArrow(
