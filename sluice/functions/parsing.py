@@ -11,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` ends a text for good, where ``$`` would allow a final line break.
+
+# Text that begins with a date; a bare time would be read as a time of today.
+DATED_TEXT = r"^\s*[0-9]{4}-[0-9]{1,2}"
+
 # Zone-less date-time: YYYY-MM-DD, 'T' or one space, HH:MM:SS, optional fraction (<= 6 digits).
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Decimal number with optional sign and exponent, or infinity spelled 'inf' or
 # 'infinity' in any case (optional sign).  NaN is deliberately not accepted.
 MEASURE_TEXT = (r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-                r"|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$")
+                r"|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\z")
 
 # Characters a decimal number may contain.
 DECIMAL_CHARS = "0123456789.eE+-"
@@ -26,7 +31,7 @@ DECIMAL_CHARS = "0123456789.eE+-"
 INFINITY_WORDS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 
 # Integer text: optional sign, then ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -53,17 +53,17 @@ def with_previous(df: DataFrame, key: str = "site_id", time: str = "timestamp",
                     .filter(F.col("_before").isNull() | (F.col("_before") != F.col(time)))
                     .drop("_before"))
 
-    # Every row also learns its bucket's last reading, for the carry table.
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inner = bucketed.withColumns({
-        prev_time: F.lag(time).over(w),
-        **{p: F.lag(v).over(w) for v, p in prev_vals.items()},
-        "_tail_time": F.last(time).over(whole),
-        **{f"_tail_{i}": F.last(v).over(whole) for i, v in enumerate(values)},
-    })
-    tails = inner.groupBy(key, "_bucket").agg(
-        F.max("_tail_time").alias("_tail_time"),
-        *[F.first(f"_tail_{i}").alias(f"_tail_{i}") for i in range(len(values))])
+    inner = bucketed.withColumns({prev_time: F.lag(time).over(w),
+                                  **{p: F.lag(v).over(w) for v, p in prev_vals.items()}})
+    # A bucket's last reading comes from the rows before the window: of its latest time, the
+    # first in order.  That is aggregated within each task before it is shuffled.
+    latest_first = F.struct((-F.unix_micros(F.col(time).cast("timestamp"))).alias("t"),
+                            *(dedup_order or []))
+    last = F.struct(F.col(time).alias("time"), *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)])
+    tails = (df.withColumn("_bucket", time_bucket(time, bucket_seconds)).groupBy(key, "_bucket")
+             .agg(F.min_by(last, latest_first).alias("_tail"))
+             .select(key, "_bucket", F.col("_tail.time").alias("_tail_time"),
+                     *[F.col(f"_tail.v{i}").alias(f"_tail_{i}") for i in range(len(values))]))
     wb = Window.partitionBy(key).orderBy("_bucket")
     carry = tails.select(
         key, "_bucket", F.lag("_tail_time").over(wb).alias("_carry_time"),
@@ -76,8 +76,7 @@ def with_previous(df: DataFrame, key: str = "site_id", time: str = "timestamp",
         **{p: F.when(first_in_bucket, F.col(f"_carry_{i}")).otherwise(F.col(p))
            for i, p in enumerate(prev_vals.values())},
     })
-    helpers = ["_bucket", "_carry_time", "_tail_time"]
-    helpers += [f"_carry_{i}" for i in range(len(values))] + [f"_tail_{i}" for i in range(len(values))]
+    helpers = ["_bucket", "_carry_time", *[f"_carry_{i}" for i in range(len(values))]]
     return out.drop(*helpers)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.keys import asset_prefix, date_key, surrogate_key
-from sluice.operators.joins import broadcast_if_small
 
 # Event classes of a reading, in precedence order: the first that applies wins.
 EVENT_CLASSES = [
@@ -36,7 +35,7 @@ def event_class():
 def dim_site(silver: DataFrame, asset_classes: DataFrame) -> DataFrame:
     """One row per distinct site id as written, with its key, prefix and asset type."""
     sites = silver.select("site_id").distinct()
-    classes = broadcast_if_small(asset_classes.select("asset_prefix", "asset_type"))
+    classes = asset_classes.select("asset_prefix", "asset_type")
     keyed = sites.select(surrogate_key("site_id").alias("site_key"), "site_id",
                          asset_prefix("site_id").alias("asset_prefix"))
     return keyed.join(classes, "asset_prefix", "left").select(

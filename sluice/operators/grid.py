@@ -24,18 +24,21 @@ def decode_grid(points: DataFrame) -> DataFrame:
 
     A cell shows the glyph of its last point on the page (largest position) or a
     space.  Cells are reduced per (page, y, x) and lines assembled per (page, y),
-    so a line costs one map of its own cells; missing lines come from the
+    in order with the gaps between them; missing lines come from the
     page's y range.
     """
     last = (points.groupBy("page_id", "y", "x")
                   .agg(F.max_by("glyph", "position").alias("glyph")))
     per_line = (last.groupBy("page_id", "y")
-                    .agg(F.map_from_entries(F.collect_list(F.struct("x", "glyph"))).alias("cells")))
+                    .agg(F.array_sort(F.collect_list(F.struct("x", "glyph"))).alias("cells")))
     extents = points.groupBy("page_id").agg(F.max("x").alias("max_x"), F.max("y").alias("max_y"))
     lines = extents.select("page_id", "max_x",
                            F.explode(F.sequence(F.lit(0), F.col("max_y"))).alias("y"))
     joined = lines.join(per_line, ["page_id", "y"], "left")
-    text = F.array_join(
-        F.transform(F.sequence(F.lit(0), F.col("max_x")),
-                    lambda i: F.coalesce(F.col("cells")[i], F.lit(" "))), "")
+    gap = lambda cells: F.repeat(F.lit(" "), cells.cast("int"))
+    before = lambda i: F.when(i == 0, -1).otherwise(F.get("cells", i - 1)["x"])
+    drawn = F.array_join(F.transform("cells", lambda c, i: F.concat(
+        gap(c["x"] - before(i) - 1), F.coalesce(c["glyph"], F.lit(" ")))), "")
+    text = F.when(F.col("cells").isNull(), gap(F.col("max_x") + 1)).otherwise(
+        F.concat(drawn, gap(F.col("max_x") - F.element_at("cells", -1)["x"])))
     return joined.select("page_id", F.col("y").cast("int").alias("y"), text.alias("line"))

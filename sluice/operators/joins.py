@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and a bucketed time-range join."""
+"""A bucketed time-range join."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast to every task when a side's size is checked at run time.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Past the bound the frame is
-    returned unchanged and Spark plans a shuffled join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def time_range_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                     left_start: Column, left_end: Column, right_time: Column,

@@ -39,13 +39,14 @@ def write_silver(spark: SparkSession, bronze: DataFrame, path: str,
     require_rows(bronze, "bronze readings")
     silver = build_silver(bronze)
     write_layer(silver, path, partition_by=partition_by)
+    missing = set(SILVER_COLUMNS) - set(read_layer(spark, path).columns)
     stored = read_layer(spark, path, schema=silver.schema)
     check = stored.agg(F.count(F.lit(1)).alias("rows"),
                        F.count_distinct("site_id", "timestamp").alias("keys")).first()
-    if check["rows"] != check["keys"] or len(stored.columns) != len(SILVER_COLUMNS):
+    if check["rows"] != check["keys"] or missing:
         raise RuntimeError(
             f"silver write check failed: {check['rows']} rows for {check['keys']} keys, "
-            f"{len(stored.columns)} columns")
+            f"columns not stored: {sorted(missing)}")
     return stored.select(SILVER_COLUMNS)
 
 

@@ -60,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is not None and not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = _join(spark.conf.get("spark.sql.warehouse.dir"), "_sluice_checkpoints")
         if context is not None:
             context.setCheckpointDir(root)

@@ -63,9 +63,13 @@ def read_layer(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 # Text options that make a CSV round trip exact: no white space trimmed, times
-# with all six fraction digits, null written as an empty field.
+# with all six fraction digits, quotes doubled, line breaks kept inside quotes, and
+# null told apart from an empty text.
 CSV_EXACT = {
     "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

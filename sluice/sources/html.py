@@ -42,8 +42,10 @@ class _RowCollector(HTMLParser):
         self.rows: list[tuple[int, list[list[str]]]] = []
         self.stack: list[tuple[str, object]] = []
         self.next_position = 0
+        self.text: list[str] = []
 
     def handle_starttag(self, tag, attrs):
+        self.end_fragment()
         if tag in VOID_ELEMENTS:
             return
         if tag == "tr":
@@ -61,18 +63,28 @@ class _RowCollector(HTMLParser):
             self.stack.append((tag, None))
 
     def handle_startendtag(self, tag, attrs):
+        self.end_fragment()
         if tag not in VOID_ELEMENTS:
             self.handle_starttag(tag, attrs)
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        self.end_fragment()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 del self.stack[i:]
                 return
 
     def handle_data(self, data):
-        text = data.strip()
+        # A bare '<' makes the parser deliver one text in pieces; they are stripped as a whole.
+        self.text.append(data)
+
+    def handle_comment(self, data):
+        self.end_fragment()
+
+    def end_fragment(self):
+        text = "".join(self.text).strip()
+        self.text = []
         if not text:
             return
         for open_tag, obj in self.stack:
@@ -87,6 +99,7 @@ def page_rows(html: str | None, skip: int = 1) -> list[tuple[int, list[str]]]:
     parser = _RowCollector()
     parser.feed(html)
     parser.close()
+    parser.end_fragment()
     return [(pos, ["".join(c) for c in cells]) for pos, cells in parser.rows if pos >= skip]
 
 

@@ -1,12 +1,11 @@
 """Stored layers: site-partitioned writes and incremental, restartable appends.
 
 Site partitioning.  A layer partitioned by site lets a one-site read touch only
-that site's folder.  Site codes are written as folder names, but a garbled
-line can put a 200+ character text in ``site_id``, longer than a file system
-allows for one path component.  So the partition column is ``site_partition``:
-the site id itself when it is short, otherwise a fixed-length name derived
-from its MD5.  ``read_site`` filters on both columns, so the scan is pruned to
-one folder and still returns exactly that site.
+that site's folder.  A site id can be any text: empty, longer than a file system
+allows for one path component, or full of characters that folder names escape.
+So the partition column ``site_partition`` is the id's MD5 for every id, and a
+fixed marker for a missing one.  ``read_site`` filters on both columns, so the
+scan is pruned to one folder and still returns exactly that site.
 
 Incremental batches.  ``apply_batch`` applies input units (files, payloads)
 in arrival order, exactly once each, surviving a stop at any point: each
@@ -25,14 +24,13 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 SITE_PARTITION = "site_partition"
-MAX_PARTITION_TEXT = 100
+NO_SITE = "none"
 
 
 def site_partition_key(site: Column | str) -> Column:
-    """Folder-safe partition value for a site id (null stays null: its own partition)."""
+    """Folder name for a site id of any length and content; a null id has its own."""
     s = F.col(site) if isinstance(site, str) else site
-    return F.when(F.length(s) <= MAX_PARTITION_TEXT, s).otherwise(
-        F.concat(F.lit("~md5-"), F.md5(s)))
+    return F.coalesce(F.md5(s), F.lit(NO_SITE))
 
 
 def cluster_for_write(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -68,11 +66,9 @@ def read_site(spark: SparkSession, path: str, schema: T.StructType, site_id: str
               site_col: str = "site_id") -> DataFrame:
     """One site's rows, reading only that site's partition folder."""
     full = T.StructType(schema.fields + [T.StructField(SITE_PARTITION, T.StringType())])
-    part = site_id if len(site_id) <= MAX_PARTITION_TEXT else None
-    df = spark.read.schema(full).parquet(path)
-    part_filter = (F.col(SITE_PARTITION) == F.lit(part)) if part is not None else (
-        F.col(SITE_PARTITION) == site_partition_key(F.lit(site_id)))
-    return df.filter(part_filter & (F.col(site_col) == F.lit(site_id))).select(schema.fieldNames())
+    own = ((F.col(SITE_PARTITION) == site_partition_key(F.lit(site_id)))
+           & (F.col(site_col) == F.lit(site_id)))
+    return spark.read.schema(full).parquet(path).filter(own).select(schema.fieldNames())
 
 
 # ---- incremental batches ------------------------------------------------------------------
@@ -145,8 +141,8 @@ def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str
     """
     ensure_table(spark, f"{root}/ledger", LEDGER_SCHEMA, ["batch"])
     ledger = read_ledger(spark, root)
-    units = landed.select(F.col(unit_col).alias("_unit"),
-                          F.col(order_col).alias("_arrived")).distinct()
+    units = (landed.groupBy(F.col(unit_col).alias("_unit"))
+             .agg(F.min(order_col).alias("_arrived")))
     seen = ledger.select(F.col("unit").alias("_seen"))
     units = units.join(seen, units["_unit"].cast("string") == seen["_seen"], "left_anti")
     if max_units is not None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions.parsing import normalise_status, parse_measure, parse_timestamp
 from sluice.schemas import (MEASURES, RAW_READING_COLUMNS, RAW_READINGS_SCHEMA,
@@ -18,8 +19,12 @@ from sluice.sources.files import read_parquet
 
 
 def read_scada_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Landed reading lines with the declared all-text schema (no inference)."""
-    return read_parquet(spark, path, RAW_READINGS_SCHEMA)
+    """Landed reading lines as text, with those of the declared columns that the files have.
+
+    A declared column that the files lack would read as nulls, and no check could miss it.
+    """
+    own = read_parquet(spark, path).columns
+    return read_parquet(spark, path, T.StructType([f for f in RAW_READINGS_SCHEMA if f.name in own]))
 
 
 def read_scada_csv(spark: SparkSession, path: str) -> DataFrame:
