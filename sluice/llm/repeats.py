@@ -147,11 +147,15 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .groupBy("id").agg(F.collect_set("at").alias("places")))
     found = texts.join(places, "id").mapInArrow(
         hashed_blocks, f"id {kind}, at int, block long, windows array<long>")
-    distinct = found.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("windows"))
+    # All that follows reads both columns of ``distinct``, so Spark shuffles its window hashes once.
+    distinct = (found.where("block is not null").groupBy("block")
+                .agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("windows")))
     windows = distinct.select("block", "n", F.posexplode("windows").alias("step", "window"))
     again = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
-    flags = (windows.join(again, "window").groupBy("block")
-             .agg(F.sum(F.expr("shiftleft(1L, step)")).alias("flags")))
+    in_part = (windows.where("n = 1").join(again, "window").groupBy("block")
+               .agg(F.sum(F.expr("shiftleft(1L, step)")).alias("flags")))
+    whole = distinct.where("n > 1").select("block", F.expr("shiftleft(1L, size(windows)) - 1").alias("flags"))
+    flags = in_part.union(whole)
     covered = (found.select("id", "at", "block").join(flags, "block")
                .groupBy("id").agg(F.collect_set(F.struct("at", "flags")).alias("found")))
     nothing = F.array().cast("array<struct<at:int,flags:bigint>>")
