@@ -1,11 +1,11 @@
 """Rapid-rise episodes and their check against maintenance work orders.
 
-An episode is a maximal run of a site's consecutive flagged readings.  Starts
-are found by comparing each reading's flag with the previous reading's flag
-(the skew-safe bucketed lag), and every flagged reading is tied to its
-episode's start with the bucketed forward fill; the episodes are then one
-partially aggregated group-by.  No step sorts a whole site's history in one
-task.
+An episode is a maximal run of a site's consecutive flagged readings.  Only the
+flagged readings, a small share of silver, are looked at: one starts an episode
+unless the reading before it is the site's preceding flagged one (the skew-safe
+bucketed lag).  The bucketed forward fill ties each to its episode's start, and
+the episodes are then one partially aggregated group-by.  No step sorts a whole
+site's history in one task.
 """
 
 from __future__ import annotations
@@ -21,12 +21,11 @@ from sluice.operators.joins import time_range_join
 def episode_rows(silver: DataFrame, flag: str = "rapid_rise_flag",
                  bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Flagged silver rows, each with the ``episode_start`` of its run."""
-    prior = with_previous(silver, values=(flag,), prefix="_prior_", bucket_seconds=bucket_seconds)
-    starts = prior.withColumn(
-        "_start", F.when(F.col(flag) & ~F.coalesce(F.col(f"_prior_{flag}"), F.lit(False)),
-                         F.col("timestamp")))
+    flagged = with_previous(silver.filter(flag), values=(), prefix="_flagged_", bucket_seconds=bucket_seconds)
+    goes_on = F.coalesce(F.col("_flagged_timestamp") == F.col("previous_timestamp"), F.lit(False))
+    starts = flagged.withColumn("_start", F.when(~goes_on, F.col("timestamp")))
     filled = forward_fill(starts, "_start", "episode_start", bucket_seconds=bucket_seconds)
-    return filled.filter(F.col(flag)).drop("_start", f"_prior_{flag}")
+    return filled.drop("_start", "_flagged_timestamp")
 
 
 def episode_aggregates() -> dict:
@@ -46,7 +45,7 @@ def rapid_rise_episodes(silver: DataFrame, flag: str = "rapid_rise_flag",
 
     ``extra`` adds named aggregate columns computed over the episode's rows.
     """
-    rows = silver.select("site_id", "timestamp", "level_m", "level_change_m", flag,
+    rows = silver.select("site_id", "timestamp", "previous_timestamp", "level_m", "level_change_m", flag,
                          "possible_pump_failure_flag", "pump_status", "flow_lps",
                          "level_rate_m_per_min", "high_level_flag")
     aggs = {**episode_aggregates(), **(extra or {})}

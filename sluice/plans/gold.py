@@ -139,13 +139,15 @@ def train_failure_classifier(spark: SparkSession, silver: DataFrame, work_orders
     last = silver.agg(F.max("timestamp")).first()[0]
     if last is None:
         raise ValueError("silver has no readings")
-    # One row per episode: store it once so training passes do not recompute silver.
-    features = stage(spark, clf.episode_features(silver), f"{out_dir}/episodes")
+    # Episodes consist of rises alone: store those once so later passes do not recompute silver.
+    rises = stage(spark, silver.filter("rapid_rise_flag"), f"{out_dir}/rises")
     cutoff = F.lit(last).cast("timestamp_ntz") - F.expr(f"INTERVAL {holdout_days} DAYS")
-    cutoff_instant = cutoff.cast("timestamp")
-    history = features.filter(F.col("episode_start") < cutoff)
-    train_set = clf.label_episodes(history, work_orders, known_before=cutoff_instant)
-    held_out = clf.label_episodes(features.filter(F.col("episode_start") >= cutoff), work_orders)
+    # An episode that crosses the cutoff trains with its earlier readings only.
+    history = clf.episode_features(rises.filter(F.col("timestamp") < cutoff))
+    train_set = stage(spark, clf.label_episodes(history, work_orders, known_before=cutoff.cast("timestamp")),
+                      f"{out_dir}/training_episodes")
+    held_out = clf.label_episodes(
+        clf.episode_features(rises).filter(F.col("episode_start") >= cutoff), work_orders)
     classes = train_set.agg(F.count_if(F.col("label") > 0).alias("p"),
                             F.count_if(F.col("label") <= 0).alias("n")).first()
     if classes["p"] and classes["n"]:

@@ -1,6 +1,7 @@
 """Pump-failure classifier: time split, probabilities in range, held-out quality."""
 
 import glob
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -30,6 +31,21 @@ def test_scores_only_held_out_episodes(spark):
     assert glob.glob(f"{out}/model/*")
 
 
+def test_training_sees_no_reading_after_the_cutoff(spark):
+    # Made-up readings: one episode from before the cutoff, 30 January, to after it.
+    times = [datetime(2026, 1, 29, 23, 45), datetime(2026, 1, 30, 0, 15), datetime(2026, 3, 1)]
+    rows = [("A", t, p, 2.5, 0.5, t != times[2], True, "ON", 30.0, 0.1, True)
+            for t, p in zip(times, [None, *times])]
+    silver = spark.createDataFrame(
+        rows, "site_id string, timestamp timestamp_ntz, previous_timestamp timestamp_ntz, level_m double, "
+              "level_change_m double, rapid_rise_flag boolean, possible_pump_failure_flag boolean, "
+              "pump_status string, flow_lps double, level_rate_m_per_min double, high_level_flag boolean")
+    orders = spark.createDataFrame([], "site_id string, raised_at timestamp, work_type string")
+    out = new_run_dir(spark, "test_classifier_cutoff")
+    assert gold.train_failure_classifier(spark, silver, orders, out).count() == 0
+    assert [r.readings for r in spark.read.parquet(f"{out}/training_episodes").collect()] == [1]
+
+
 def test_held_out_auc(spark):
     _, scored, out = _run(spark, "sf0.1")
     labels = spark.read.parquet(f"{out}/scores").groupBy("label").count().collect()

@@ -71,11 +71,15 @@ def test_forward_fill_matches_brute_force(spark, rows, bucket):
 @given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 3000), st.booleans()),
                 min_size=1, max_size=40, unique_by=lambda t: (t[0], t[1])))
 def test_episodes_match_runs(spark, rows):
-    data = [(s, datetime(2026, 1, 1) + timedelta(minutes=m), 1.0, 0.5 if f else 0.0, f,
-             False, "ON", 30.0, 0.1, False) for s, m, f in rows]
+    data, before = [], {}
+    for s, m, f in sorted(rows):
+        time = datetime(2026, 1, 1) + timedelta(minutes=m)
+        data.append((s, time, 1.0, 0.5 if f else 0.0, f, False, "ON", 30.0, 0.1, False, before.get(s)))
+        before[s] = time
     schema = ("site_id string, timestamp timestamp_ntz, level_m double, level_change_m double, "
               "rapid_rise_flag boolean, possible_pump_failure_flag boolean, pump_status string, "
-              "flow_lps double, level_rate_m_per_min double, high_level_flag boolean")
+              "flow_lps double, level_rate_m_per_min double, high_level_flag boolean, "
+              "previous_timestamp timestamp_ntz")
     eps = rapid_rise_episodes(spark.createDataFrame(data, schema), bucket_seconds=3600)
     got = sorted((r.site_id, r.episode_start, r.readings) for r in eps.collect())
     want = []
