@@ -27,6 +27,7 @@ from sluice.llm.tokens import CachingEncoder, ragged
 from sluice.llm.words import BASE, hash_spans, text_buffers, text_slices
 
 SPACE = "▁"
+DECODED_IDS = 1 << 19          # ids decoded at once; bounds the working memory
 LONG_WORD = 48                 # longer words are joined one by one, with a heap
 
 
@@ -205,7 +206,7 @@ def encode_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in text_slices(batch.column(1)):
+            for lo, hi in text_slices(batch.column(1), 2 << 20):
                 first, ids = pieces(model).encode(batch.column(1).slice(lo, hi - lo))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo),
@@ -228,11 +229,17 @@ def decode_ids(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_col:
             counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
             first = np.concatenate([[0], np.cumsum(counts)])
             ids = column.flatten().to_numpy()
-            raw = ids.astype("<u4").tobytes()
-            crc = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts.astype(np.int64)), pa.array(crc, pa.int64()),
-                 pieces(model).decode(first, ids)], [id_col, "n_ids", "ids_crc32", "text"])
+            lo = 0
+            while lo < len(counts):
+                hi = max(lo + 1, int(np.searchsorted(first, first[lo] + DECODED_IDS, "right")) - 1)
+                bounds, part = first[lo:hi + 1] - first[lo], ids[first[lo]:first[hi]]
+                raw = part.astype("<u4").tobytes()
+                crc = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(lo, hi - lo), pa.array(counts[lo:hi].astype(np.int64)),
+                     pa.array(crc, pa.int64()), pieces(model).decode(bounds, part)],
+                    [id_col, "n_ids", "ids_crc32", "text"])
+                lo = hi
 
     return encoded.select(id_col, F.col(ids_col)).mapInArrow(
         work, f"`{id_col}` {kind}, n_ids long, ids_crc32 long, text string")
