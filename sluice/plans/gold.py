@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import approx, backtest, episodes, gold, risk
 from sluice.plans.data import table
-from sluice.plans.silver import silver_readings
+from sluice.plans.silver import silver_readings, stored_silver
 from sluice.session import new_run_dir
 from sluice.sources.files import stage
 
@@ -29,7 +29,8 @@ def fact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = silver_readings(spark, data_dir)
+    """Fact keys without a dimension row; facts and dimensions share one stored silver."""
+    silver = stored_silver(spark, data_dir, "silver_for_orphans")
     return gold.fact_orphans(gold.fact_readings(silver),
                              gold.dim_site(silver, _asset_classes(spark, data_dir)),
                              gold.dim_date(silver), gold.dim_event(spark))

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import reports
+from sluice.operators import alerts, gaps, reports
 from sluice.operators.guards import require_columns, require_rows
-from sluice.operators.silver import build_silver
+from sluice.operators.silver import build_silver, usable_readings
 from sluice.plans.data import bronze_readings, scada_readings
 from sluice.schemas import SILVER_COLUMNS, SILVER_REQUIRED
 from sluice.session import new_run_dir
-from sluice.sources.files import read_layer, verify_write, write_layer
+from sluice.sources.files import read_layer, stage, verify_write, write_layer
 
 SILVER_HISTORY_COLUMNS = [c for c in SILVER_COLUMNS
                           if c not in ("source_system", "source_file", "line_no", "landed_at",
@@ -59,9 +59,12 @@ def stored_silver(spark: SparkSession, data_dir: str, job: str = "silver_build",
 
 # ---- named queries over a data folder -------------------------------------------------
 
-def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver layer: cleaned readings with previous-reading features and flags, as stored."""
-    return stored_silver(spark, data_dir)
+def silver_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Silver layer: cleaned readings with previous-reading features and flags, as stored.
+
+    ``out`` is a layer to replace; by default each run has a fresh folder.
+    """
+    return write_silver(spark, bronze_readings(spark, data_dir), out or new_run_dir(spark, "silver_build"))
 
 
 def silver_write_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,17 +123,20 @@ def site_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.site_daily_summary(silver_readings(spark, data_dir))
 
 
-def site_history(spark: SparkSession, data_dir: str, site_id: str | None = None) -> DataFrame:
+def site_history(spark: SparkSession, data_dir: str, site_id: str | None = None,
+                 layer: str | None = None) -> DataFrame:
     """One site's silver history in time order, read from a site-partitioned silver layer.
 
     The filter on the partition column prunes the scan to that site's folder.
-    With no ``site_id`` the site with the most silver rows is shown.
+    With no ``site_id`` the site with the most silver rows is shown.  ``layer`` is an existing
+    site-partitioned silver layer; by default one is written first.
     """
     from sluice.sources.layers import read_site, write_by_site
 
     silver = build_silver(bronze_readings(spark, data_dir))
-    path = new_run_dir(spark, "silver_by_site")
-    write_by_site(silver, path)
+    path = layer or new_run_dir(spark, "silver_by_site")
+    if layer is None:
+        write_by_site(silver, path)
     if site_id is None:
         top = (read_layer(spark, path).groupBy("site_id").count()
                .orderBy(F.desc("count"), "site_id").first())
@@ -163,11 +169,28 @@ def export_readings_csv(spark: SparkSession, silver: DataFrame, path: str) -> Da
                        "pump_status", "source_system")
 
 
-def readings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_csv_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return export_readings_csv(spark, silver_readings(spark, data_dir),
-                               new_run_dir(spark, "readings_csv"))
+                               out or new_run_dir(spark, "readings_csv"))
 
 
 def site_interval_profile(spark: SparkSession, data_dir: str, gap_minutes: float = 60.0) -> DataFrame:
     """How regularly each site reports: typical and worst intervals between clean readings."""
     return reports.site_interval_profile(silver_readings(spark, data_dir), gap_minutes)
+
+
+def site_gap_report(spark: SparkSession, data_dir: str, multiple: float = 3) -> DataFrame:
+    """Telemetry outages: gaps longer than ``multiple`` times the site's usual interval."""
+    intervals = gaps.reading_intervals(silver_readings(spark, data_dir))
+    return gaps.site_gaps(stage(spark, intervals, new_run_dir(spark, "reading_intervals")), multiple)
+
+
+def rise_rate_alerts(spark: SparkSession, data_dir: str, max_rise: float = 0.4,
+                     period_minutes: float = 15.0) -> DataFrame:
+    """Level rises faster than ``max_rise`` per period, whatever the site's reading interval."""
+    return alerts.rise_rate_alerts(clean_readings(spark, data_dir), max_rise, period_minutes)
+
+
+def correction_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that appear or vanish once later corrections of readings are applied."""
+    return alerts.correction_alert_changes(usable_readings(bronze_readings(spark, data_dir)))

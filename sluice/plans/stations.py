@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators import station_links as links
 from sluice.operators import stations as ops
-from sluice.plans.data import station_payloads
+from sluice.plans.data import station_payloads, table
+from sluice.plans.silver import clean_readings
 from sluice.schemas import STATION_COLUMNS
 from sluice.session import new_run_dir
 from sluice.sources import stations as src
 from sluice.sources.files import stage, write_layer
 from sluice.sources.layers import apply_batch, committed_state
 
+log = logging.getLogger(__name__)
+
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.station_items(station_payloads(spark, data_dir))
@@ -39,6 +45,7 @@ def ingest_stations(spark: SparkSession, payloads: DataFrame, out_dir: str) -> D
     write_layer(src.payload_errors(payloads), f"{out_dir}/payload_errors")
     stored = stage(spark, ops.clean_stations(items), f"{out_dir}/stations")
     write_layer(ops.null_counts(stored, STATION_COLUMNS), f"{out_dir}/null_counts")
+    log.info("station table %s holds %d stations", out_dir, stored.count())
     return stored
 
 
@@ -112,3 +119,20 @@ def station_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catchment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.catchment_summary(_snapshot(spark, data_dir))
+
+
+def station_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's descriptions with the time each was valid."""
+    return links.station_dimension_history(_items(spark, data_dir))
+
+
+def station_site_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered site with the station that it refers to, or else the nearest one."""
+    return links.link_stations(table(spark, data_dir, "site_register"), ops.snapshot_of(_items(spark, data_dir))
+                               .select("station_id", "_fields.latitude", "_fields.longitude"))
+
+
+def station_site_levels(spark: SparkSession, data_dir: str, max_age_minutes: float = 60.0) -> DataFrame:
+    """Reported station levels beside the linked site's own reading at that time."""
+    return links.station_site_levels(station_site_link(spark, data_dir), _items(spark, data_dir),
+                                     clean_readings(spark, data_dir), max_age_minutes)

@@ -23,6 +23,9 @@ RAW_READINGS_SCHEMA = T.StructType([
 
 RAW_READING_COLUMNS = [f.name for f in RAW_READINGS_SCHEMA.fields]
 
+# The values that a feed delivers with each reading.
+FEED_COLUMNS = [c for c in RAW_READING_COLUMNS if c not in ("source_file", "line_no", "landed_at")]
+
 # Position of a line in the landed feed: "first" always means first in this order.
 INPUT_ORDER = ["landed_at", "source_file", "line_no"]
 

@@ -82,10 +82,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_EXACT).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """A headered CSV folder with every column read as text, nothing trimmed."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.options(**CSV_EXACT).schema(schema).csv(path)
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """A headered CSV folder with every column read as text, nothing trimmed.
+
+    ``columns`` names the columns in their order; without it the header does.
+    """
+    reader = spark.read.options(**CSV_EXACT)
+    if columns:
+        reader = reader.schema(", ".join(f"`{c}` string" for c in columns))
+    return reader.csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
@@ -97,9 +102,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None =
 
 
 def write_table(df: DataFrame, name: str, fmt: str = "parquet",
-                partition_by: Sequence[str] | None = None) -> None:
-    """Replace a catalog table, data and schema."""
+                partition_by: Sequence[str] | None = None, path: str | None = None) -> None:
+    """Replace a catalog table, data and schema; ``path`` names the folder that is to hold its data."""
     writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")
+    if path:
+        writer = writer.option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

@@ -9,7 +9,8 @@ import duckdb
 
 from sluice.plans.expected_sql import expected_sql
 
-TABLES = ["scada_readings", "station_payloads", "grid_pages", "work_orders", "asset_classes"]
+TABLES = ["scada_readings", "station_payloads", "grid_pages", "work_orders", "asset_classes",
+          "site_register"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -37,4 +37,4 @@ def test_level_quantiles_are_valid_order_statistics(spark):
             if n < 100:
                 assert v == values[math.ceil(q * n) - 1]
             else:
-                assert abs(sum(x <= v for x in values) / n - q) <= 0.01 or v in values
+                assert sum(x < v for x in values) / n - 0.01 <= q <= sum(x <= v for x in values) / n + 0.01
