@@ -36,9 +36,16 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id",
-                     "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates.
+
+    Groups are formed over id and text together: of rows equal in both, such as those of a file
+    loaded twice, one stays, and different texts under one id are judged apart.
+    """
+    # Rows with an id come first, so that a group keeps one if it can.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("row_key", key)
+    others = near_duplicates(rows, "row_key").where("not kept").select("row_key")
+    return rows.dropDuplicates(["row_key"]).join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
