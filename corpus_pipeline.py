@@ -27,12 +27,18 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found, such as empty ones and bare symbols.
+    """Drop documents in no certain language: empty ones, bare symbols and mixtures.
 
-    A text in several languages is kept, however the evidence is split.
+    If no document states its language, there is nothing to judge by, and all are kept.
     """
-    found = identify_language(docs, *train_trigrams(docs), "doc_id", F.col("text"), F.col("lang"), F.col("source"))
-    return docs.join(found.where("confidence = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    languages, likelihood = train_trigrams(docs)
+    if not languages:
+        return docs
+    # Texts that share an id are judged apart.
+    key = F.struct("doc_id", F.xxhash64("text", "lang", "source").alias("rest"))
+    rows = docs.withColumn("row_key", key)
+    found = identify_language(rows, languages, likelihood, "row_key", F.col("text"), F.col("lang"), F.col("source"))
+    return rows.join(found.where("language is null").select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import one_of_each_group, without_repeats
+from corpus_pipeline import one_of_each_group, with_language, without_repeats
 
 draw = random.Random(8)
 
@@ -21,3 +21,14 @@ def test_one_copy_of_rows_loaded_twice_stays_whole(spark):
     expected = sorted([(1, first), (3, second), (3, other), (4, None)], key=str)
     assert sorted([(r.doc_id, r.text) for r in kept.collect()], key=str) == expected
     assert sorted([(r.doc_id, r.text) for r in without_repeats(spark, kept, "").collect()], key=str) == expected
+
+
+def test_mixtures_of_languages_are_dropped_and_clean_texts_stay(spark):
+    english, german = "the river rises slowly today and then it falls", "der fluss steigt heute langsam und dann sinkt er"
+    mixed = " ".join(w for pair in zip(english.split(), german.split()) for w in pair)
+    rows = [(i, english if i % 2 else german, "en" if i % 2 else "de", None) for i in range(40)]
+    rows += [(50, "+++", None, None), (51, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in with_language(spark, docs, "").collect()) == list(range(40))
+    unlabelled = docs.withColumn("lang", docs.source)
+    assert with_language(spark, unlabelled, "").count() == len(rows)
