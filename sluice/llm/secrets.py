@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.cluster import ship_package
-from sluice.llm.spans import apart_from, matches
+from sluice.llm.spans import matches, outside
 
 KINDS = ("assign", "access", "hex")
 ASSIGN_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
@@ -29,7 +29,9 @@ SHORTEST_VALUE = 6
 
 CONTEXT_NAME = (r"""(?i:\b(?:pwd|pass(?:phrase|code)?|credentials?|login|auth(?:orization)?|bearer|"""
                 r"""(?:private|access|client|secret)[_ -]key|pin)\b)["']?(?: *[:=] *| is | )["']?""")
-CONTEXT_VALUE = r"""[^\s"'<>,;]{6,200}"""
+CONTEXT_VALUE = r"""[^\s"'<>,;]{6,}+"""
+# Several may stand in a row, as in "Authorization: Bearer ...", as long as a value follows.
+CONTEXT = rf"(?:{CONTEXT_NAME}(?:(?i:basic|digest|negotiate|token|api-?key) +)?(?={CONTEXT_VALUE}))++"
 COSTLY_BITS = 45.0
 
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -108,8 +110,8 @@ def find_secrets(docs: DataFrame, vocabulary: str, text_col: str = "text",
     """Add ``fixed_secrets`` and ``secrets``, arrays of spans, to every row.
 
     ``secrets`` holds the fixed spans and, as kind ``costly``, the values in a credential context
-    that overlap none of them and take at least ``2 ** costly_bits`` guesses. A null text has no
-    spans. Columns of those two names are replaced.
+    that take at least ``2 ** costly_bits`` guesses. Of a value that overlaps fixed spans, the parts
+    outside them are judged. A null text has no spans. Columns of those two names are replaced.
     """
     ship_package(docs.sparkSession)
 
@@ -120,13 +122,13 @@ def find_secrets(docs: DataFrame, vocabulary: str, text_col: str = "text",
 
     text = F.col(text_col)
     in_context = F.transform(
-        matches(text, CONTEXT_NAME + CONTEXT_VALUE, "costly", 3),
-        lambda s: s.withField("value", F.regexp_replace(s["value"], f"^{CONTEXT_NAME}", "")))
-    start = lambda s: s["end"] - F.length(s["value"])
+        matches(text, CONTEXT + CONTEXT_VALUE, "costly", 3),
+        lambda s: s.withField("value", F.regexp_replace(s["value"], f"^{CONTEXT}", "")))
+    values = F.transform(in_context, lambda s: s.withField("start", s["end"] - F.length(s["value"])))
     found = (docs.withColumn("fixed_secrets", fixed_spans(text))
-             .withColumn("__context", apart_from(in_context, F.col("fixed_secrets")))
+             .withColumn("__context", outside(text, values, F.col("fixed_secrets"), SHORTEST_VALUE))
              .withColumn("__bits", bits(F.transform("__context", lambda s: s["value"]))))
-    costly = F.filter(F.zip_with("__context", "__bits", lambda s, b: F.when(
-        b >= costly_bits, s.withField("start", start(s)))), lambda s: s.isNotNull())
+    costly = F.filter(F.zip_with("__context", "__bits", lambda s, b: F.when(b >= costly_bits, s)),
+                      lambda s: s.isNotNull())
     return found.withColumn("secrets", F.when(F.size("__context") == 0, F.col("fixed_secrets")).otherwise(
         F.array_sort(F.concat("fixed_secrets", costly)))).drop("__context", "__bits")

@@ -59,6 +59,19 @@ def apart_from(spans: Column, others: Column) -> Column:
         others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
 
 
+def outside(text: Column, spans: Column, others: Column, shortest: int = 1) -> Column:
+    """The parts of the spans that lie in none of the others, from ``shortest`` code points."""
+    def parts(s: Column) -> Column:
+        begins = F.array_distinct(F.concat(F.array(s["start"]), F.transform(
+            F.filter(others, lambda o: (s["start"] < o["end"]) & (o["end"] < s["end"])), lambda o: o["end"])))
+        return F.transform(begins, lambda at: s.withField("start", at).withField("end", F.array_min(F.concat(
+            F.array(s["end"]), F.transform(F.filter(others, lambda o: (o["start"] >= at) & (o["start"] < s["end"])),
+                                           lambda o: o["start"])))))
+    cut = apart_from(F.flatten(F.transform(spans, parts)), others)
+    return F.transform(F.filter(cut, lambda s: s["end"] - s["start"] >= shortest),
+                       lambda s: s.withField("value", text.substr(s["start"] + 1, s["end"] - s["start"])))
+
+
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlaps count as one."""
     cut = F.aggregate(
