@@ -22,7 +22,7 @@ from sluice.session import new_run_dir
 from sluice.sources.files import stage
 
 SLOTS = 1 << 15
-TRAINING_TEXTS = 20_000        # texts of known language learnt from, sampled by hash of the id
+TRAINING_TEXTS = 20_000        # texts learnt from for each language, about, sampled by hash
 COUNTED_TRIGRAMS = 60          # neighbouring trigrams repeat each other, so a text counts as so many
 SMOOTHING = 5.0                # rows of its parent's shares that a value starts with
 SURE = 0.6
@@ -41,13 +41,15 @@ def train_trigrams(texts: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    most: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-likelihood of each trigram slot, from texts of known language.
 
-    At most ``most`` texts are used. Only sums by language and slot reach the driver.
+    Of each language about ``most`` texts are used, or all if it has fewer, so a rare one is learnt
+    in a table of any size. Only sums by language and slot reach the driver.
     """
     ship_package(texts.sparkSession)
-    known = texts.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
-    chosen = known.select(F.col(id_col).alias("id")).where("id is not null").orderBy(F.xxhash64("id"), "id").limit(most)
-    sample = (known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("lang"))
-              .join(F.broadcast(chosen.distinct()), "id").select("lang", "text"))
+    known = (texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("lang"))
+             .where("lang is not null and length(text) > 0"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    drawn = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 40)) / float(1 << 40)
+    sample = known.join(F.broadcast(sizes), "lang").where(drawn * F.col("n") < most).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -91,8 +93,11 @@ def identify_language(rows: DataFrame, languages: list[str], likelihood: np.ndar
 
     ``declared`` is the language that the source states, ``host`` a dotted name or any other name of
     the source; either may be null, which is no evidence. The language is null where the text has no
-    letters or no language reaches ``SURE``. Rows that repeat an id each get their result.
+    letters or no language reaches ``SURE``, and everywhere if ``languages`` is empty. Rows that
+    repeat an id each get their result.
     """
+    if not languages:
+        return rows.select(id_col, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"))
     spark = rows.sparkSession
     ship_package(spark)
     n = len(languages)
@@ -146,9 +151,6 @@ def identify_language(rows: DataFrame, languages: list[str], likelihood: np.ndar
                 for name in ("declared", "suffix")]
         return F.get("fit", F.lit(k)) + host_prior + odds[0] + odds[1]
 
-    if not n:
-        return scored.select(F.col("id").alias(id_col), F.lit(None).cast("string").alias("language"),
-                             F.lit(0.0).alias("confidence"))
     posterior = joined.select("id", "worded", F.array(*[added(k) for k in range(n)]).alias("log"))
     sure = posterior.select("id", "worded", "log", F.array_max("log").alias("top")).select(
         "id", F.array_position("log", F.col("top")).cast("int").alias("at"),
