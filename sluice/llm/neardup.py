@@ -26,8 +26,8 @@ from sluice.sources.files import stage
 SHINGLE = 5
 SIMILARITY = 75                # percent of the union
 COORDINATES = 128
-POSTED = 8                     # a pair at the threshold shares none of them once in 65,000 times
-AGREEING = 77                  # of 128; four standard deviations below what the threshold gives
+POSTED = 12                    # a pair at the threshold shares none of them once in 16 million times
+AGREEING = 70                  # of 128; a pair at the threshold has fewer once in 6 million times
 LIST_ROWS = 4096
 GROUP_SHINGLES = 1 << 21
 
