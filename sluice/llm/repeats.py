@@ -1,6 +1,6 @@
 """Passages that occur more than once in a corpus, cut from every place they occur.
 
-A passage counts from ``window`` words. Documents are parsed against reference blocks: in each
+A passage counts from ``window`` words, and equal windows are counted by their hashes. In each
 window the seed, ``seed`` words chosen by smallest hash, picks the same words wherever the window
 occurs, so only windows around seeds that occur twice can repeat. The windows sharing a seed form a
 block; equal blocks are compared once, whole, and the others window by window at their edges.
