@@ -47,11 +47,11 @@ def boosted_scores(cells: np.ndarray, rows: np.ndarray, positive: np.ndarray, tr
     return 1 / (1 + np.exp(-margin))
 
 
-def calibrated_threshold(score: np.ndarray, rows: np.ndarray, positive: np.ndarray,
-                         precision: float) -> float:
-    """Lowest score from which upwards held-out rows are positive this often; above 1 if none is."""
-    order = np.argsort(-score)
-    hits, total = np.cumsum(positive[order]), np.cumsum(rows[order])
-    last = np.append(np.diff(score[order]) != 0, True)
-    good = last & (hits >= precision * np.maximum(total, 1)) & (total > 0)
-    return float(score[order][good][-1]) if good.any() else 2.0
+def precise_cells(score: np.ndarray, rows: np.ndarray, positive: np.ndarray, precision: float,
+                  weight: float = 5.0) -> np.ndarray:
+    """Cells whose own rows are positive this often, however many rows the other cells have.
+
+    ``rows`` and ``positive`` are held-out counts. The score counts as ``weight`` rows more, so it
+    decides where a cell has few.
+    """
+    return np.flatnonzero(positive + weight * score >= precision * (rows + weight))

@@ -3,7 +3,8 @@
 Strict rules give spans that always count. Looser generators propose further spans, such as a card
 number with a wrong digit or ``name (at) host``; boosted trees judge each proposal by its format
 and context, having learnt over the whole table which proposals hold a span of the strict rules.
-A threshold set on held-out texts selects what is added. All of it is built-in column functions.
+Those rules can't match a disguised address, so its form is learnt from plain ones rewritten that way.
+Held-out texts tell which formats and contexts are added. All of it is built-in column functions.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.boosting import boosted_scores, calibrated_threshold
+from sluice.llm.boosting import boosted_scores, precise_cells
 from sluice.llm.spans import apart_from, digits, masked, matches
 
 NAME = "[A-Za-z0-9._%+-]"
@@ -25,8 +26,9 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}"
 KINDS = ("email", "ip", "card", "phone")
 
+# The host ends in a name, as those of plain addresses do: "we meet (at) noon" is none.
 LOOSE_ADDRESS = (rf"(?:\G|(?<!{NAME})){NAME}++ ?(?:@|\(at\)|\[at\]) ?{LABEL}++"
-                 rf"(?:(?:\.| ?\(dot\) ?| ?\[dot\] ?){LABEL}++)*+")
+                 rf"(?:(?:\.| ?\(dot\) ?| ?\[dot\] ?){LABEL}++)++(?<=[A-Za-z]{{2}})")
 LOOSE_NUMBER = r"(?<![0-9A-Za-z])[+(]?[0-9][0-9 ().-]{5,}[0-9](?![0-9A-Za-z])"
 
 # Words before a number or an address that tell what it is, by kind of data.
@@ -73,25 +75,40 @@ def cell_of(text: Column, span: Column) -> Column:
     return cell.cast("int")
 
 
-def learn_scores(found: DataFrame, precision: float = 0.95) -> tuple[list[float], float]:
-    """Score of every cell and the threshold, from counts over all texts.
+def lessons(text: Column, proposed: Column) -> Column:
+    """Cell and label of each proposal, and of each plain address as if it were disguised.
 
-    ``found`` has ``proposed`` (array of cell and whether a strict span lies in it) and ``fold``;
-    fold 0 is held out for the threshold.
+    The label is whether a strict span lies in it, and null for what is disguised in the text.
     """
-    counts = (found.select("fold", F.explode("proposed").alias("p"))
+    address = lambda p: p["span"]["kind"] == "address"
+    disguised = lambda p: address(p) & p["span"]["value"].rlike(r"[ (\[]")
+    rewritten = lambda s: s.withField("value", F.replace(F.replace(s["value"], F.lit("@"), F.lit(" (at) ")),
+                                                         F.lit("."), F.lit(" (dot) ")))
+    return F.concat(
+        F.transform(proposed, lambda p: F.struct(p["cell"], F.when(~disguised(p), p["strict"]).alias("strict"))),
+        F.transform(F.filter(proposed, lambda p: address(p) & ~disguised(p)),
+                    lambda p: F.struct(cell_of(text, rewritten(p["span"])).alias("cell"), p["strict"])))
+
+
+def learn_cells(found: DataFrame, precision: float = 0.95) -> list[int]:
+    """The cells whose proposals are personal data, from counts over all texts.
+
+    ``found`` has ``lessons`` (array of cell and label) and ``fold``; fold 0 is held out from the trees.
+    """
+    counts = (found.select("fold", F.explode("lessons").alias("p"))
               .groupBy((F.col("fold") == 0).alias("held"), F.col("p.cell").alias("cell"))
-              .agg(F.count(F.lit(1)).alias("rows"), F.count_if("p.strict").alias("strict")))
+              .agg(F.count("p.strict").alias("rows"), F.count_if("p.strict").alias("strict")))
     shape = int(np.prod(FEATURE_SIZES))
-    rows, strict = np.zeros((2, shape)), np.zeros((2, shape))
+    rows, strict, met = np.zeros((2, shape)), np.zeros((2, shape)), np.zeros(shape, bool)
     for r in counts.collect():                       # at most two rows for each cell
         rows[int(r.held), r.cell], strict[int(r.held), r.cell] = r.rows, r.strict
-    seen = np.flatnonzero(rows.sum(0))
+        met[r.cell] = True
+    seen = np.flatnonzero(met)
     cells = np.stack(np.unravel_index(seen, FEATURE_SIZES), 1)
     score = np.zeros(shape)
     if len(seen):
         score[seen] = boosted_scores(cells, rows[0, seen], strict[0, seen])
-    return score.tolist(), calibrated_threshold(score, rows[1], strict[1], precision)
+    return precise_cells(score, rows[1], strict[1], precision).tolist()
 
 
 def find_pii(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,10 +127,8 @@ def find_pii(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     fold = F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))), F.lit(5))
     sample = (docs.where(some).select(text_col, fold.alias("fold"), strict_spans(text).alias("strict"))
-              .select("fold", F.transform(proposed(F.col("strict")),
-                                          lambda p: F.struct(p["cell"], p["strict"])).alias("proposed")))
-    scores, threshold = learn_scores(sample)
-    accepted = [cell for cell, score in enumerate(scores) if score >= threshold]
+              .select("fold", lessons(text, proposed(F.col("strict"))).alias("lessons")))
+    accepted = learn_cells(sample)
     wanted = F.array(*[F.lit(c) for c in accepted]).cast("array<int>")
     empty = strict_spans(F.lit(None).cast("string"))
     added = F.transform(F.filter(proposed(F.col("strict_pii")), lambda p: F.array_contains(wanted, p["cell"])),
