@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.codes import code_vectors
 from sluice.llm.fingerprints import fingerprint_documents
 from sluice.llm.language import declared_language, identify_language, page_text, train_trigrams, url_host
+from sluice.llm.lines import add_documents, cut_common_lines
 from sluice.llm.neardup import near_duplicates
 from sluice.llm.neighbours import nearest_neighbours
 from sluice.llm.packing import pack_documents
@@ -16,11 +19,13 @@ from sluice.llm.pii import KINDS as PII_KINDS
 from sluice.llm.pii import find_pii
 from sluice.llm.quality import held_out, score_quality, train_quality
 from sluice.llm.repeats import cut_repeats
+from sluice.llm.runs import find_runs
 from sluice.llm.secrets import KINDS as SECRET_KINDS
 from sluice.llm.secrets import find_secrets
 from sluice.llm.spans import count_kind, listed
 from sluice.llm.subwords import decode_ids, encode_texts
-from sluice.sources.files import read_parquet, table_path
+from sluice.session import new_run_dir
+from sluice.sources.files import read_parquet, stage, table_path
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +108,40 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     html, url = F.col("html"), F.col("url")
     return identify_language(read_parquet(spark, table_path(data_dir, "pages")), languages, likelihood, "page_id",
                              page_text(html), declared_language(html), url_host(url))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's product code and error, with the total error of the vectors sharing its label."""
+    vectors = read_parquet(spark, table_path(data_dir, "embeddings"))
+    coded, books = code_vectors(vectors, carry=["label"])
+    coded = stage(spark, coded, new_run_dir(spark, "vector_codes"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    entries = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(entries).alias("codebooks_sha256"))
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that at least three share, all but the last's."""
+    docs, store = documents(spark, data_dir), new_run_dir(spark, "line_store")
+    add_documents(docs, store)
+    return cut_common_lines(docs, store).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's repetitive runs: their number, the longest, and digests of all and of what is left.
+
+    The longest run is the first in the text of those with most words, and of these the one with the
+    smallest period.
+    """
+    listed_runs = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n")
+    longest = F.try_element_at(F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r.length).alias("shorter"), r.start.alias("start"), r.period.alias("period")))), F.lit(1))
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), "[ \\x09-\\x0D]+"), lambda w: w != "")
+    return (find_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.shorter")).alias("length"), F.col("longest.period").alias("period"),
+        F.expr("-longest.shorter * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed_runs, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(words, " "), 256).alias("collapsed_sha256")))

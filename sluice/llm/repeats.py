@@ -134,7 +134,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 gone = np.cumsum(change)[:-1] > 0
                 counts = np.concatenate([[0], np.cumsum(gone)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(lo, hi - lo), _without(column, start, gone),
+                    [batch.column("id").slice(lo, hi - lo), without_words(column, start, gone),
                      pa.array(np.diff(first)), pa.array(counts[first[1:]] - counts[first[:-1]]),
                      batch.column("rest").slice(lo, hi - lo)],
                     ["id", "text", "n_words", "n_removed", "rest"])
@@ -165,7 +165,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     *[F.col(f"rest.c{i}").alias(c) for i, c in enumerate(carry)]))
 
 
-def _without(column: pa.Array, start: np.ndarray, gone: np.ndarray) -> pa.Array:
+def without_words(column: pa.Array, start: np.ndarray, gone: np.ndarray) -> pa.Array:
     """The texts without some words; white space after a removed word goes with it."""
     if not gone.any():
         return column.cast(pa.string())
