@@ -91,6 +91,11 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.daily_trend(risk.hourly_risk(silver_readings(spark, data_dir)))
 
 
+def risk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals for the dashboard's cards and tables: network, asset types and sites, by day and overall."""
+    return risk.risk_totals(risk.hourly_risk(silver_readings(spark, data_dir)), _asset_classes(spark, data_dir))
+
+
 def site_freshness(spark: SparkSession, data_dir: str, as_of=None,
                    max_age_minutes: float = 30.0) -> DataFrame:
     return risk.site_freshness(silver_readings(spark, data_dir), as_of, max_age_minutes)

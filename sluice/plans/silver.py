@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import alerts, gaps, reports
+from sluice.operators import alerts, gaps, reports, shifts
 from sluice.operators.guards import require_columns, require_rows
 from sluice.operators.silver import build_silver, usable_readings
 from sluice.plans.data import bronze_readings, scada_readings
@@ -194,3 +194,10 @@ def rise_rate_alerts(spark: SparkSession, data_dir: str, max_rise: float = 0.4,
 def correction_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that appear or vanish once later corrections of readings are applied."""
     return alerts.correction_alert_changes(usable_readings(bronze_readings(spark, data_dir)))
+
+
+def lasting_level_shifts(spark: SparkSession, data_dir: str, allowance: float = 0.2,
+                         threshold: float = 1.0) -> DataFrame:
+    """Times when a site's level stays raised, slow rises included."""
+    return shifts.lasting_level_shifts(spark, clean_readings(spark, data_dir), new_run_dir(spark, "level_shifts"),
+                                       allowance, threshold)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import station_links as links
 from sluice.operators import stations as ops
+from sluice.operators.inventory import field_inventory
 from sluice.plans.data import station_payloads, table
 from sluice.plans.silver import clean_readings
 from sluice.schemas import STATION_COLUMNS
@@ -32,6 +33,11 @@ def station_payload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.payload_errors(station_payloads(spark, data_dir))
 
 
+def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field the station API has sent, so that new, changed and vanished ones are noticed."""
+    return field_inventory(spark, station_payloads(spark, data_dir), new_run_dir(spark, "payload_fields"))
+
+
 def ingest_stations(spark: SparkSession, payloads: DataFrame, out_dir: str) -> DataFrame:
     """Station ingest job: items -> one row per station reference, written as Parquet.
 
