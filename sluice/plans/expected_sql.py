@@ -3,12 +3,15 @@
 Each ``sql/<name>.sql`` file is one SELECT.  A first-line comment
 ``-- uses: a, b`` names the intermediate results it reads; ``expected_sql``
 prepends them (and what they use) as common table expressions, so every
-statement runs on its own over views named after the source tables.  The tests
-compare the Spark queries with these statements.
+statement runs on its own over views named after the source tables.  ``{name}``
+inside a statement stands for the whole statement of that name, which then reads
+the tables as they are defined around it.  The tests compare the Spark queries
+with these statements.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -26,7 +29,8 @@ def _body(name: str) -> tuple[tuple[str, ...], str]:
             uses = tuple(u.strip() for u in stripped[len("-- uses:"):].split(",") if u.strip())
         elif not stripped.startswith("--"):
             lines.append(line)
-    return uses, "\n".join(lines).strip().rstrip(";")
+    body = "\n".join(lines).strip().rstrip(";")
+    return uses, re.sub(r"\{([a-z_]+)\}", lambda other: expected_sql(other[1]), body)
 
 
 def _dependencies(name: str, seen: list[str]) -> list[str]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import alerts, gaps, reports, shifts
 from sluice.operators.guards import require_columns, require_rows
+from sluice.operators.history import silver_history
 from sluice.operators.silver import build_silver, usable_readings
 from sluice.plans.data import bronze_readings, scada_readings
 from sluice.schemas import SILVER_COLUMNS, SILVER_REQUIRED
@@ -201,3 +202,10 @@ def lasting_level_shifts(spark: SparkSession, data_dir: str, allowance: float =
     """Times when a site's level stays raised, slow rises included."""
     return shifts.lasting_level_shifts(spark, clean_readings(spark, data_dir), new_run_dir(spark, "level_shifts"),
                                        allowance, threshold)
+
+
+def silver_known_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every version that a silver row has had; ``silver_known_at`` picks the state of any moment from it."""
+    from sluice.sources.readings import typed_readings
+    return silver_history(spark, typed_readings(scada_readings(spark, data_dir)),
+                          out or new_run_dir(spark, "silver_history"))
