@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 SITE_PARTITION = "site_partition"
 NO_SITE = "none"
+READING_DAY = "reading_date"         # partition column of layers stored by day of reading
 
 
 def site_partition_key(site: Column | str) -> Column:
