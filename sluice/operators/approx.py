@@ -1,6 +1,6 @@
 """Approximate statistics: daily distinct sites and per-site level percentiles.
 
-Both use mergeable sketches (HyperLogLog++ and the Greenwald-Khanna quantile
+Both use mergeable sketches (theta sketches and the Greenwald-Khanna quantile
 summary), so each task sends one small sketch per group through the shuffle
 whatever the number of readings behind it.
 """
@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_daily_site_count(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per reading date: estimated distinct sites (relative error ``rsd``) and exact readings."""
+def approx_daily_site_count(silver: DataFrame, log_size: int = 13) -> DataFrame:
+    """Per reading date: estimated distinct sites and exact readings.
+
+    Up to 2^``log_size`` sites a day are counted exactly; beyond, the relative error is about
+    1 / sqrt(2^``log_size``), 1.1 % by default.
+    """
     return (silver.groupBy(F.to_date("timestamp").alias("reading_date"))
-                  .agg(F.approx_count_distinct("site_id", rsd).alias("approx_sites"),
-                       F.count(F.lit(1)).alias("readings")))
+                  .agg(F.theta_sketch_agg("site_id", log_size).alias("_sites"), F.count(F.lit(1)).alias("readings"))
+                  .select("reading_date", F.theta_sketch_estimate("_sites").alias("approx_sites"), "readings"))
 
 
 def level_quantiles_by_site(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:

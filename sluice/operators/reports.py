@@ -90,31 +90,21 @@ def rise_threshold_sweep(silver: DataFrame,
                          thresholds: Sequence[float] = (0.2, 0.3, 0.4, 0.5, 0.6)) -> DataFrame:
     """Rises, failures and sites each candidate rise threshold would flag, in one pass.
 
-    Every threshold is evaluated as conditional counts inside a single
-    aggregate over silver, then unpivoted; distinct sites per threshold are
-    counted with one (threshold, site) pre-aggregation.
+    Rises and failures are counted for each site and every threshold at once; totals over those
+    rows also give the number of sites with any rise.
     """
     failure_ok = (F.col("pump_status") == "ON") & (F.col("level_m") > 2.0)
-    rises = [F.count_if(F.col("level_change_m") > F.lit(float(t))).alias(f"r{i}")
-             for i, t in enumerate(thresholds)]
-    fails = [F.count_if((F.col("level_change_m") > F.lit(float(t))) & failure_ok).alias(f"f{i}")
-             for i, t in enumerate(thresholds)]
-    counts = silver.agg(*rises, *fails)
-    stack = ", ".join(f"CAST({float(t)!r} AS DOUBLE), r{i}, f{i}" for i, t in enumerate(thresholds))
-    per_t = counts.selectExpr(
-        f"stack({len(thresholds)}, {stack}) AS (threshold_m, rises, failures)")
-
-    tvals = F.array(*[F.lit(float(t)) for t in thresholds])
-    site_hits = (silver.select("site_id", "level_change_m")
-                 .filter(F.col("level_change_m") > F.lit(float(min(thresholds))))
-                 .select("site_id", F.explode(F.filter(tvals, lambda t: F.col("level_change_m") > t))
-                         .alias("threshold_m"))
-                 .distinct()
-                 .groupBy("threshold_m").agg(F.count(F.lit(1)).alias("sites")))
-    return (per_t.join(site_hits, "threshold_m", "left")
-                 .select("threshold_m", "rises", "failures",
-                         F.coalesce("sites", F.lit(0)).cast("bigint").alias("sites"))
-                 .orderBy("threshold_m"))
+    above = [F.col("level_change_m") > F.lit(float(t)) for t in thresholds]
+    sites = silver.groupBy("site_id").agg(*[F.count_if(a).alias(f"r{i}") for i, a in enumerate(above)],
+                                          *[F.count_if(a & failure_ok).alias(f"f{i}") for i, a in enumerate(above)])
+    rows = F.array(*[F.struct(F.lit(float(t)).alias("threshold_m"), F.col(f"r{i}").alias("r"), F.col(f"f{i}").alias("f"))
+                     for i, t in enumerate(thresholds)])
+    # Totals of no rows at all are still one row for each threshold.
+    none = silver.sparkSession.createDataFrame([(float(t), 0, 0) for t in thresholds], "threshold_m double, r bigint, f bigint")
+    return (sites.select(F.inline(rows)).unionByName(none).groupBy("threshold_m")
+            .agg(F.sum("r").cast("bigint").alias("rises"), F.sum("f").cast("bigint").alias("failures"),
+                 F.count_if(F.col("r") > 0).alias("sites"))
+            .orderBy("threshold_m"))
 
 
 def site_daily_summary(silver: DataFrame) -> DataFrame:

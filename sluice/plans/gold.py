@@ -102,7 +102,9 @@ def site_freshness(spark: SparkSession, data_dir: str, as_of=None,
 
 
 def rapid_rise_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return episodes.rapid_rise_episodes(silver_readings(spark, data_dir))
+    # Episodes consist of flagged readings alone: stored once, silver is computed once.
+    rises = silver_readings(spark, data_dir).filter("rapid_rise_flag")
+    return episodes.rapid_rise_episodes(stage(spark, rises, new_run_dir(spark, "rapid_rises")))
 
 
 def failure_work_order_match(spark: SparkSession, data_dir: str,

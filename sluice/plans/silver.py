@@ -1,8 +1,8 @@
 """Silver layer jobs and the reports read from silver.
 
 ``write_silver`` replaces the stored silver layer and checks the write by
-reading it back: every column is there and every stored row has its own
-(site_id, timestamp) key, so a partially repeated write would be caught.
+reading it back: every column is there, and the rows of each site form one
+unbroken chain, so a row that was lost or stored twice would be noticed.
 The check reads the stored copy; it does not recompute silver.
 """
 
@@ -30,6 +30,23 @@ def silver_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_silver(bronze_readings(spark, data_dir))
 
 
+def sites_with_broken_chains(silver: DataFrame) -> DataFrame:
+    """Sites of which rows are missing or repeated.
+
+    Each reading but a site's last is the previous reading of exactly one other. So the hashes of all
+    reading times, less those of all previous ones, leave the hash of the last. That takes one sum for each
+    site; no two rows have to be brought together. A site without its latest rows looks whole.
+    """
+    def hashed(time: str):
+        return F.xxhash64(time).cast("decimal(20,0)")
+
+    sites = silver.groupBy("site_id").agg(
+        (F.sum(hashed("timestamp")) - F.coalesce(F.sum(F.when(F.col("previous_timestamp").isNotNull(),
+                                                              hashed("previous_timestamp"))), F.lit(0))).alias("left_over"),
+        F.max("timestamp").alias("last"))
+    return sites.filter(F.col("left_over") != hashed("last")).select("site_id")
+
+
 def write_silver(spark: SparkSession, bronze: DataFrame, path: str,
                  partition_by: list[str] | None = None) -> DataFrame:
     """Build silver from bronze, replace the layer at ``path``, read it back and check it.
@@ -42,12 +59,10 @@ def write_silver(spark: SparkSession, bronze: DataFrame, path: str,
     write_layer(silver, path, partition_by=partition_by)
     missing = set(SILVER_COLUMNS) - set(read_layer(spark, path).columns)
     stored = read_layer(spark, path, schema=silver.schema)
-    check = stored.agg(F.count(F.lit(1)).alias("rows"),
-                       F.count_distinct("site_id", "timestamp").alias("keys")).first()
-    if check["rows"] != check["keys"] or missing:
-        raise RuntimeError(
-            f"silver write check failed: {check['rows']} rows for {check['keys']} keys, "
-            f"columns not stored: {sorted(missing)}")
+    broken = sites_with_broken_chains(stored).take(5)
+    if broken or missing:
+        raise RuntimeError(f"silver write check failed: rows lost or repeated at sites {[r[0] for r in broken]}, "
+                           f"columns not stored: {sorted(missing)}")
     return stored.select(SILVER_COLUMNS)
 
 

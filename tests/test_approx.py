@@ -22,6 +22,15 @@ def test_daily_site_count_within_tolerance(spark):
             assert abs(r.approx_sites - r.exact) <= 0.1 * r.exact
 
 
+def test_few_sites_are_counted_exactly_and_many_closely(spark):
+    # Sites and days are made up: n sites on the n-th day, and very many on the last.
+    sites = spark.range(1, 40).select(F.expr("explode(sequence(1L, if(id = 39, 60000L, id)))").alias("site"), "id")
+    silver = sites.select(F.col("site").cast("string").alias("site_id"),
+                          F.expr("timestamp_ntz'2026-01-01' + make_dt_interval(int(id))").alias("timestamp"))
+    counts = [r.approx_sites for r in approx_daily_site_count(silver.union(silver)).orderBy("reading_date").collect()]
+    assert counts[:-1] == list(range(1, 39)) and abs(counts[-1] - 60000) < 6000
+
+
 def test_level_quantiles_are_valid_order_statistics(spark):
     silver = silver_readings(spark, data_dir("sf0.001"))
     levels = {}
