@@ -192,7 +192,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     labelled = (classes.join(groups, classes.first_id == groups.node, "left")
                 .select("set_a", "set_b", F.coalesce("component", "first_id").alias("component_id")))
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
+    linked = (F.col("n_shingles") > 0) & F.col("id").isNotNull()
+    component = F.when(linked, F.col("component_id")).otherwise(F.col("id"))
     return (sketches.select("id", "n_shingles", "set_a", "set_b").join(labelled, ["set_a", "set_b"], "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                     F.col("id").eqNullSafe(component).alias("kept")))

@@ -64,16 +64,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     Every query gets ``k`` rows, or all others if there are fewer.
     Columns ``query_id``, ``rank`` from 1, the id of the neighbour and ``score``, the Euclidean
     distance in double precision; ties go to the smaller id. Vectors that are null, zero or hold a
-    null or non-finite component take no part, nor do those of another than the usual dimension,
-    or rows without an id.
+    null or non-finite component take no part, nor do rows without an id. Vectors of differing
+    dimensions have no distance; they are an error.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     rows = (vectors.where(_usable(F.col(vector_col)) & F.col(id_col).isNotNull())
             .select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                     F.coalesce(is_query, F.lit(False)).alias("asks")))
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.where(F.size("vector") == (usual.n if usual else 0))
+    sizes = rows.agg(F.min(F.size("vector")).alias("least"), F.max(F.size("vector")).alias("most")).first()
+    if sizes.least != sizes.most:
+        raise ValueError(f"vectors have from {sizes.least} to {sizes.most} components")
     kind = rows.schema["id"].dataType.simpleString()
 
     # Of equal vectors only the first k + 1 can be among anyone's k nearest.
@@ -141,7 +142,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
         order = Window.partitionBy("asked").orderBy("score", "id")
         return near.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k + 1).drop("nth")
 
-    buckets = 2 << max(usual.n - 1, 0).bit_length() if usual else 0
+    buckets = 2 << (sizes.most - 1).bit_length() if sizes.most else 0
     enough = rows.limit(k + 1).count()
     first, waiting = None, asking
     while True:

@@ -72,18 +72,20 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Remove every word covered by a ``window`` of words that also starts elsewhere.
 
     One row per document: the id, ``text`` without those words (other text stays as it is, a null
-    text stays null), ``n_words`` and ``n_removed``. All windows are judged on the input. Rows that
-    repeat an id with the same text count as further occurrences; rows with a null id are left
-    out, as nothing could refer to them.
+    text stays null), ``n_words`` and ``n_removed``. All windows are judged on the input. Different texts
+    that share an id, or have none, are each cut by themselves; rows that repeat both id and text count
+    as further occurrences. A ``carry`` column must not be named like one of the others.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    kind = docs.schema[id_col].dataType.simpleString()
     # Carried columns stay in one struct, so that the texts are shuffled once for both joins below.
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+    # The place of a word means nothing in another text of the same id, so the text is part of the key.
+    texts = docs.select(
+        F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("id"), F.col(text_col).alias("text"),
         F.struct(F.lit(0).alias("_"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]).alias("rest"))
-    rest = texts.schema["rest"].dataType.simpleString()
+    kind = texts.schema["id"].dataType.simpleString()
+    result = texts.select("id", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"),
+                          "rest").schema
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,13 +157,14 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     in_part = (windows.where("n = 1").join(again, "window").groupBy("block")
                .agg(F.sum(F.expr("shiftleft(1L, step)")).alias("flags")))
     whole = distinct.where("n > 1").select("block", F.expr("shiftleft(1L, size(windows)) - 1").alias("flags"))
-    flags = in_part.union(whole)
-    covered = (found.select("id", "at", "block").join(flags, "block")
+    # Joined by a key of its own, so that both sides are dealt anew and a very common block can be split.
+    flags = in_part.union(whole).select(F.expr("~block").alias("key"), "flags")
+    covered = (found.select("id", "at", F.expr("~block").alias("key")).join(flags, "key")
                .groupBy("id").agg(F.collect_set(F.struct("at", "flags")).alias("found")))
     nothing = F.array().cast("array<struct<at:int,flags:bigint>>")
     out = texts.join(covered, "id", "left").select("id", "text", "rest", F.coalesce("found", nothing).alias("found"))
-    return (out.mapInArrow(cut, f"id {kind}, text string, n_words long, n_removed long, rest {rest}")
-            .select(F.col("id").alias(id_col), F.col("text").alias(text_col), "n_words", "n_removed",
+    return (out.mapInArrow(cut, result)
+            .select(F.col("id.id").alias(id_col), F.col("text").alias(text_col), "n_words", "n_removed",
                     *[F.col(f"rest.c{i}").alias(c) for i, c in enumerate(carry)]))
 
 

@@ -2,7 +2,12 @@
 
 import random
 
-from corpus_pipeline import one_of_each_group, with_language, without_repeats
+import pytest
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, one_of_each_group, run, with_language, without_repeats
+from sluice.llm.repeats import cut_repeats
+from sluice.session import new_run_dir
 
 draw = random.Random(8)
 
@@ -32,3 +37,39 @@ def test_mixtures_of_languages_are_dropped_and_clean_texts_stay(spark):
     assert sorted(r.doc_id for r in with_language(spark, docs, "").collect()) == list(range(40))
     unlabelled = docs.withColumn("lang", docs.source)
     assert with_language(spark, unlabelled, "").count() == len(rows)
+
+
+@pytest.mark.parametrize("second", [prose(200), "two words", None])
+def test_a_passage_is_cut_from_the_text_that_holds_it_alone(spark, second):
+    passage, before = prose(50), prose(30)
+    rows = [(1, f"{before} {passage}"), (1, second), (2, passage), (None, passage), (None, second)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted(((r.doc_id, r.text and r.text.strip()) for r in cut_repeats(docs).collect()), key=str)
+    # The long text occurs twice as well, without an id the second time.
+    again = "" if second and len(second) > 99 else second
+    assert left == sorted([(1, before), (1, again), (2, ""), (None, ""), (None, again)], key=str)
+
+
+def test_columns_of_any_name_pass_all_stages(spark):
+    rows = [(k, f"the river rises slowly today {prose()}", "en", "a.example", k, k, "x") for k in range(30)]
+    rows.append((40, rows[3][1], "en", "a.example", 9, 9, "y"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, row_key int, n_words int, "
+                                       "`a.b` string")
+    for _, stage in STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.dtypes == [("doc_id", "bigint"), ("text", "string"), ("lang", "string"), ("source", "string"),
+                               ("row_key", "int"), ("n_words", "int"), ("a.b", "string")]
+    assert sorted((r.doc_id, r.row_key, r.n_words) for r in docs.collect()) == [(k, k, k) for k in range(30)]
+
+
+def test_the_whole_pipeline_packs_what_is_left(spark):
+    folder = new_run_dir(spark, "test_documents")
+    rows = [(k, f"the river rises slowly today {prose()}", "en", "a.example", 0) for k in range(20)]
+    rows += [(30, rows[0][1], "en", "a.example", 0), (31, None, None, None, None), (None, f"the river falls {prose()}", "en", None, 1)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    documents.write.parquet(f"{folder}/documents.parquet")
+    packed = run(spark, folder)
+    assert {r.doc_id for r in packed.where("doc_id is not null").collect()} == set(range(20))
+    assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 4096
+    documents.limit(0).write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+    assert run(spark, folder).count() == 0
