@@ -26,6 +26,17 @@ def _counted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(kind)) if kind else docs
 
 
+def _bundled(docs: DataFrame) -> DataFrame:
+    """Id and text, and all other columns in one, so that none can have the name of a working column."""
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")])
+    return docs.select("doc_id", "text", others.alias("others"))
+
+
+def _unbundled(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the new texts."""
+    return _counted(changed.select(*[F.col(c if c in ("doc_id", "text") else f"others.`{c}`") for c in docs.columns]))
+
+
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no certain language: empty ones, bare symbols and mixtures.
 
@@ -34,11 +45,12 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     languages, likelihood = train_trigrams(docs)
     if not languages:
         return docs
-    # Texts that share an id are judged apart.
+    # Texts that share an id are judged apart. A document stays in one column, whatever its columns' names.
     key = F.struct("doc_id", F.xxhash64("text", "lang", "source").alias("rest"))
-    rows = docs.withColumn("row_key", key)
-    found = identify_language(rows, languages, likelihood, "row_key", F.col("text"), F.col("lang"), F.col("source"))
-    return rows.join(found.where("language is null").select("row_key"), "row_key", "left_anti").select(docs.columns)
+    rows = docs.select(key.alias("row_key"), F.struct("*").alias("doc"))
+    found = identify_language(rows, languages, likelihood, "row_key", F.col("doc.text"), F.col("doc.lang"),
+                              F.col("doc.source"))
+    return rows.join(found.where("language is null").select("row_key"), "row_key", "left_anti").select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,21 +61,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     # Rows with an id come first, so that a group keeps one if it can.
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
-    rows = docs.withColumn("row_key", key)
-    others = near_duplicates(rows, "row_key").where("not kept").select("row_key")
-    return rows.dropDuplicates(["row_key"]).join(others, "row_key", "left_anti").select(docs.columns)
+    others = near_duplicates(docs.select(key.alias("row_key"), "text"), "row_key").where("not kept").select("row_key")
+    rows = docs.select(key.alias("row_key"), F.struct("*").alias("doc")).dropDuplicates(["row_key"])
+    return rows.join(others, "row_key", "left_anti").select("doc.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once; documents without an id stay as they are."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    left = _counted(cut_repeats(docs, carry=others)).select(docs.columns)
-    return left.union(docs.where("doc_id is null"))
+    """Cut passages that occur more than once."""
+    return _unbundled(cut_repeats(_bundled(docs), carry=["others"]), docs)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return _counted(redact(docs)).select(docs.columns)
+    return _unbundled(redact(_bundled(docs)), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
