@@ -16,26 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_tokens: Sequence[str] | None = None) -> DataFrame:
-    """Headered CSV.  With no schema every column is text (no inference pass)."""
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
-    if null_tokens:
-        # Spark takes a single null token; extra tokens are mapped after the read.
-        reader = reader.option("nullValue", null_tokens[0])
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(path)
-    if null_tokens and len(null_tokens) > 1:
-        extra = list(null_tokens[1:])
-        df = df.select([
-            F.when(F.col(f.name).isin(extra), None).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType) else F.col(f.name)
-            for f in df.schema.fields
-        ])
-    return df
-
-
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Parquet scan; a missing path raises."""
     reader = spark.read
@@ -93,14 +73,6 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None
     return reader.csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Replace a Parquet folder, optionally partitioned by columns."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_table(df: DataFrame, name: str, fmt: str = "parquet",
                 partition_by: Sequence[str] | None = None, path: str | None = None) -> None:
     """Replace a catalog table, data and schema; ``path`` names the folder that is to hold its data."""
