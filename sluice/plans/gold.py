@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import approx, backtest, episodes, gold, risk
+from sluice.operators import alarm_scores, approx, backtest, episodes, gold, risk
 from sluice.plans.data import table
 from sluice.plans.silver import silver_readings, stored_silver
 from sluice.session import new_run_dir
@@ -113,6 +115,15 @@ def failure_work_order_match(spark: SparkSession, data_dir: str,
                                              table(spark, data_dir, "work_orders"), window_hours)
 
 
+def alarm_threshold_scores(spark: SparkSession, data_dir: str, thresholds: Sequence[float] = alarm_scores.THRESHOLDS,
+                           window_hours: float = 24.0) -> DataFrame:
+    """The pump-failure alarm against real pump-failure jobs, to choose each asset type's threshold by evidence."""
+    silver = silver_readings(spark, data_dir).select("site_id", "timestamp", "pump_status", "level_m", "level_change_m")
+    return alarm_scores.alarm_threshold_scores(stage(spark, silver, new_run_dir(spark, "alarm_scores")),
+                                               table(spark, data_dir, "work_orders"), _asset_classes(spark, data_dir),
+                                               thresholds, window_hours)
+
+
 def injected_ramp_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     from sluice.plans.silver import clean_readings
     return backtest.inject_ramp(clean_readings(spark, data_dir))
