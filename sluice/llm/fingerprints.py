@@ -3,7 +3,8 @@
 A text's terms are the runs of up to five words that end at each of its words, weighted by how
 often they occur. Every slot of a fingerprint samples one term and weight level: each term draws two
 gamma variates and a uniform one from its hash, and the lowest resulting value wins. Two texts then
-share a slot as often as the generalised Jaccard similarity of their weighted terms says.
+share a slot as often as the generalised Jaccard similarity of their weighted terms says. A slot
+holds the winning term as well as its value, so long texts without common terms share none.
 """
 
 from __future__ import annotations
@@ -65,15 +66,21 @@ def fingerprints(column: pa.Array) -> np.ndarray:
         own, times = terms[starts[lo]:starts[hi]], counts[starts[lo]:starts[hi]]
         often = np.flatnonzero(times > 1)
         log_times = np.log(times[often])
+        begin = starts[lo:hi] - starts[lo]
+        text = np.repeat(np.arange(hi - lo), np.diff(starts[lo:hi + 1]))
         for slot in range(SLOTS):
-            drawn = ((own * factors[slot]) >> np.uint64(40)).view(np.int64)
+            marks = own * factors[slot]
+            drawn = (marks >> np.uint64(40)).view(np.int64)
             pair, level = drawn >> 12, log_level[drawn & (DRAWS - 1)]
             value = once[pair] + level
             if len(often):
                 r, u = gamma[pair[often]], uniform[pair[often]]
                 value[often] = level[often] - r * (np.floor(log_times / r + u) - u + 1)
-            lowest = np.minimum.reduceat(value, starts[lo:hi] - starts[lo])
-            out[full[lo:hi], slot] = mix(lowest.view(np.uint64)) >> np.uint64(49)
+            lowest = np.minimum.reduceat(value, begin)
+            # In a long text several terms can draw the lowest value; the smallest of their marks decides.
+            at = np.flatnonzero(value == lowest[text])
+            term = np.minimum.reduceat(marks[at], np.searchsorted(at, begin))
+            out[full[lo:hi], slot] = mix(lowest.view(np.uint64) ^ mix(term)) >> np.uint64(49)
         lo = hi
     return out
 
