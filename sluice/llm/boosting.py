@@ -47,11 +47,17 @@ def boosted_scores(cells: np.ndarray, rows: np.ndarray, positive: np.ndarray, tr
     return 1 / (1 + np.exp(-margin))
 
 
-def precise_cells(score: np.ndarray, rows: np.ndarray, positive: np.ndarray, precision: float,
-                  weight: float = 5.0) -> np.ndarray:
-    """Cells whose own rows are positive this often, however many rows the other cells have.
+def calibrated(score: np.ndarray, rows: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """How often proposals of each score are positive, from held-out counts; never less for a higher score.
 
-    ``rows`` and ``positive`` are held-out counts. The score counts as ``weight`` rows more, so it
-    decides where a cell has few.
+    Neighbouring scores whose counts contradict their order are taken together. A score counts as one row
+    of its own, so one without held-out rows stands for itself.
     """
-    return np.flatnonzero(positive + weight * score >= precision * (rows + weight))
+    scores, place = np.unique(-score, return_inverse=True)
+    blocks: list[list[float]] = []                           # positive, rows, scores
+    for s, n, k in zip(-scores, np.bincount(place, rows) + 1, np.bincount(place, positive)):
+        blocks.append([k + s, n, 1])
+        while len(blocks) > 1 and blocks[-1][0] * blocks[-2][1] > blocks[-2][0] * blocks[-1][1]:
+            last = blocks.pop()
+            blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
+    return np.repeat([k / n for k, n, _ in blocks], [int(size) for *_, size in blocks])[place]

@@ -4,7 +4,7 @@ Strict rules give spans that always count. Looser generators propose further spa
 number with a wrong digit or ``name (at) host``; boosted trees judge each proposal by its format
 and context, having learnt over the whole table which proposals hold a span of the strict rules.
 Those rules can't match a disguised address, so its form is learnt from plain ones rewritten that way.
-Held-out texts tell which formats and contexts are added. All of it is built-in column functions.
+Held-out texts tell from which score on proposals are added. All of it is built-in column functions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.boosting import boosted_scores, precise_cells
+from sluice.llm.boosting import boosted_scores, calibrated
 from sluice.llm.spans import apart_from, digits, masked, matches
 
 NAME = "[A-Za-z0-9._%+-]"
@@ -93,6 +93,7 @@ def lessons(text: Column, proposed: Column) -> Column:
 def learn_cells(found: DataFrame, precision: float = 0.95) -> list[int]:
     """The cells whose proposals are personal data, from counts over all texts.
 
+    Trees score each cell, and held-out texts tell from which score on ``precision`` is reached.
     ``found`` has ``lessons`` (array of cell and label) and ``fold``; fold 0 is held out from the trees.
     """
     counts = (found.select("fold", F.explode("lessons").alias("p"))
@@ -104,11 +105,11 @@ def learn_cells(found: DataFrame, precision: float = 0.95) -> list[int]:
         rows[int(r.held), r.cell], strict[int(r.held), r.cell] = r.rows, r.strict
         met[r.cell] = True
     seen = np.flatnonzero(met)
+    if not len(seen):
+        return []
     cells = np.stack(np.unravel_index(seen, FEATURE_SIZES), 1)
-    score = np.zeros(shape)
-    if len(seen):
-        score[seen] = boosted_scores(cells, rows[0, seen], strict[0, seen])
-    return precise_cells(score, rows[1], strict[1], precision).tolist()
+    score = boosted_scores(cells, rows[0, seen], strict[0, seen])
+    return seen[calibrated(score, rows[1, seen], strict[1, seen]) >= precision].tolist()
 
 
 def find_pii(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
