@@ -12,6 +12,10 @@ in arrival order, exactly once each, surviving a stop at any point: each
 batch's output goes to a folder named by the batch number, overwritten if the
 batch is retried, and the batch counts as applied only after its entry is
 written to the ledger of applied units.  Readers see only committed batches.
+
+Compaction.  ``compact`` rewrites the appended batches that hold small files as
+one new batch.  Its ledger entry names the batches it replaces, so that readers
+change from the old files to the new ones with the creation of one file.
 """
 
 from __future__ import annotations
@@ -79,6 +83,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("unit", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
     T.StructField("applied_at", T.TimestampType()),
+    T.StructField("replaces", T.LongType()),     # set by a compaction: a batch that readers skip from then on
 ])
 
 
@@ -106,15 +111,26 @@ def last_committed(spark: SparkSession, root: str) -> int | None:
     return None if last is None else int(last)
 
 
-def committed_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Appended rows of all committed batches; a batch that never committed is ignored."""
+def current_batches(spark: SparkSession, root: str) -> list[int]:
+    """Committed batches that no compaction has replaced; there are no more than runs since the last one."""
+    ledger = read_ledger(spark, root)
+    replaced = ledger.select(F.col("replaces").alias("batch")).dropna()
+    return [r[0] for r in ledger.select("batch").distinct().join(replaced, "batch", "left_anti").collect()]
+
+
+def batch_rows(spark: SparkSession, root: str, schema: T.StructType, batches: list[int]) -> DataFrame:
+    """Appended rows of some batches; the files of others stay closed."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    done = read_ledger(spark, root).select("batch").distinct()
     try:
         rows = spark.read.schema(full).parquet(f"{root}/data")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return rows.join(done, "batch", "left_semi").select(schema.fieldNames())
+    return rows.filter(F.col("batch").isin(batches)).select(schema.fieldNames())
+
+
+def committed_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Appended rows of all committed batches; a batch that never committed is ignored."""
+    return batch_rows(spark, root, schema, current_batches(spark, root))
 
 
 def committed_state(spark: SparkSession, root: str) -> DataFrame | None:
@@ -140,7 +156,6 @@ def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str
     overwrites its own uncommitted output.  ``stop_before_commit`` simulates a
     stop between the two writes.
     """
-    ensure_table(spark, f"{root}/ledger", LEDGER_SCHEMA, ["batch"])
     ledger = read_ledger(spark, root)
     units = (landed.groupBy(F.col(unit_col).alias("_unit"))
              .agg(F.min(order_col).alias("_arrived")))
@@ -150,7 +165,7 @@ def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str
         units = units.orderBy("_arrived", "_unit").limit(max_units)
     if units.isEmpty():
         return None
-    last = last_committed(spark, root)
+    last = ledger.agg(F.max("batch")).first()[0]
     batch = 0 if last is None else last + 1
     rows = landed.join(units.select(F.col("_unit").alias(unit_col)), unit_col, "left_semi")
     if mode == "append":
@@ -169,6 +184,68 @@ def apply_batch(spark: SparkSession, root: str, landed: DataFrame, unit_col: str
     # One small file per ledger entry, so the commit is a single atomic file creation.
     entries = units.select(F.col("_unit").cast("string").alias("unit"),
                            F.col("_arrived").alias("arrived_at"),
-                           F.current_timestamp().alias("applied_at")).coalesce(1)
+                           F.current_timestamp().alias("applied_at"),
+                           F.lit(None).cast("long").alias("replaces")).coalesce(1)
     entries.write.mode("overwrite").parquet(f"{root}/ledger/batch={batch}")
     return batch
+
+
+# ---- compaction ---------------------------------------------------------------------------
+
+def data_files(spark: SparkSession, root: str, batches: list[int]) -> DataFrame:
+    """``batch``, ``path`` and ``length`` of the data files of some batches; no file is opened."""
+    if not batches:
+        return spark.createDataFrame([], "batch long, path string, length long")
+    folders = [f"{root}/data/batch={b}" for b in batches]
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("basePath", f"{root}/data").load(folders))
+    return files.select(F.col("batch").cast("long").alias("batch"), "path", "length")
+
+
+def _contents(rows: DataFrame) -> tuple:
+    """Number of rows and a checksum of them, whatever their order."""
+    # Nulls leave a hash as it is, so that a value could move to the next column unseen; hence the flags.
+    missing = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in rows.columns])
+    hashes = [F.sum(F.xxhash64(F.lit(seed), *rows.columns, missing).cast("decimal(20,0)")) for seed in (0, 1)]
+    return tuple(rows.agg(F.count(F.lit(1)), *hashes).first())
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, order_by: list[str],
+            target_size: int = 128 << 20, stop_before_commit: bool = False) -> int | None:
+    """Merge the small files of an appended store; returns the new batch (None if nothing was to do).
+
+    Afterwards at most one data file has less than half of ``target_size`` bytes. Batches without such a
+    file stay as they are, so a row is not written again with every compaction. The rest are stored by
+    ``order_by``, whose values should differ from row to row, and compared with what was read: if a row were
+    lost, repeated or changed, the store would keep its old files and an error be raised. No file is
+    removed, because a reader may still be at it; the ledger's ``replaces`` lists the batches to clear away.
+    """
+    batches = current_batches(spark, root)
+    small = F.col("length") < target_size / 2
+    held = (data_files(spark, root, batches).groupBy("batch")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.count_if(small).alias("small"))
+            .filter("small > 0").collect())                  # at most one row for each batch
+    if sum(r["small"] for r in held) <= 1:
+        return None
+    merged = [r["batch"] for r in held]
+    batch = last_committed(spark, root) + 1
+    rows = batch_rows(spark, root, schema, merged)
+    size, most = sum(r["bytes"] for r in held), sum(r["files"] for r in held)
+    while True:
+        parts = max(1, min(most, size // target_size))
+        (rows.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+             .write.mode("overwrite").parquet(f"{root}/data/batch={batch}"))
+        written = data_files(spark, root, [batch]).agg(F.sum("length").alias("bytes"), F.count_if(small).alias("small")).first()
+        if parts == 1 or written["small"] <= 1:
+            break
+        size, most = written["bytes"], parts - 1             # large files take fewer bytes for the same rows
+    before, after = _contents(rows), _contents(batch_rows(spark, root, schema, [batch]))
+    if before != after:
+        raise RuntimeError(f"compaction of {root} would change its rows: {before} before, {after} after")
+    if stop_before_commit:
+        return None
+    entry = spark.createDataFrame([(batch, b) for b in merged], "batch long, replaces long").coalesce(1)
+    (entry.select(F.lit(None).cast("string").alias("unit"), F.lit(None).cast("timestamp").alias("arrived_at"),
+                  F.current_timestamp().alias("applied_at"), "replaces")
+     .write.mode("overwrite").parquet(f"{root}/ledger/batch={batch}"))
+    return batch
