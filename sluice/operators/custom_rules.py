@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators.gate import assess_readings
-from sluice.operators.rules import COPIES, expand_copies
 from sluice.schemas import MEASURES, RAW_READINGS_SCHEMA, TYPED_READING_COLUMNS
 
 DEFAULT_RULES = [
@@ -51,18 +50,11 @@ def checked_rules(spark: SparkSession, rules: DataFrame | Sequence[tuple[str, st
 
 
 def judge_readings(raw: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Every landed line, typed, with the names of the rules it fails (conditions that are true).
-
-    Exact copies of a line are judged together: at most one of them is no duplicate.
-    """
-    firsts = F.col("_is_first").cast("long")
-    kinds = F.array(F.struct(F.lit(False).alias("duplicate"), firsts.alias("n")),
-                    F.struct(F.lit(True).alias("duplicate"), (F.col(COPIES) - firsts).alias("n")))
-    lines = (assess_readings(raw).select(*TYPED_READING_COLUMNS, F.explode(kinds).alias("_kind"))
-             .select(*TYPED_READING_COLUMNS, "_kind.duplicate", "_kind.n").filter("n > 0"))
+    """Every landed line, typed, with the names of the rules it fails (conditions that are true)."""
+    lines = assess_readings(raw).select(*TYPED_READING_COLUMNS, (~F.col("_is_first")).alias("duplicate"))
     failed = F.array_compact(F.array(*[F.when(F.expr(c), F.lit(name)) for name, c in rules.items()])
                              if rules else F.array().cast("array<string>"))
-    return expand_copies(lines.withColumn("failed_rules", failed), "n").drop("n", "duplicate")
+    return lines.withColumn("failed_rules", failed).drop("duplicate")
 
 
 def failures_by_rule(rejects: DataFrame, rules: Mapping[str, str]) -> DataFrame:
