@@ -3,7 +3,9 @@
 import pytest
 
 from sluice.operators import gate
+from sluice.operators.cleaning import clean_readings
 from sluice.operators.custom_rules import DEFAULT_RULES, judge_readings
+from sluice.sources.readings import typed_readings
 from tests.rows import raw_lines
 
 
@@ -26,3 +28,8 @@ def test_totals_shuffle_no_measures(spark, capsys, report):
 
 def test_custom_rules_shuffle_lines_once(spark, capsys):
     assert _plan(judge_readings(raw_lines(spark), dict(DEFAULT_RULES)), capsys).count("Exchange hashpartitioning") == 1
+
+
+def test_cleaning_sorts_only_behind_the_shuffle(spark, capsys):
+    plan = _plan(clean_readings(typed_readings(raw_lines(spark))), capsys)
+    assert plan.count("Sort [") == 1 and "WindowGroupLimit" not in plan
