@@ -18,7 +18,9 @@ from sluice.plans.silver import silver_build
 from sluice.schemas import FEED_COLUMNS
 from sluice.session import new_run_dir
 from sluice.sources.files import write_csv
+from sluice.sources.readings import add_audit_columns
 from tests.conftest import data_dir
+from tests.rows import LANDED, raw_lines
 
 START = datetime(2026, 3, 1)
 
@@ -67,6 +69,25 @@ def test_withdrawn_files_leave_no_trace(spark):
     assert _rows(read_version(spark, root, 0), ROLLBACK_COLUMNS) == before
 
 
+def test_withdrawing_a_file_works_out_its_days_only(spark):
+    # Made-up readings: the file "bad" supplied all of 3 March, some of 5 March and a first version on 6 March.
+    good = [(n, site, f"2026-03-{day:02d} {hour:02d}:00:00", str(day + hour / 10), "30", "2.5", "ON")
+            for n, (site, day, hour) in enumerate((s, d, h) for s in "AB" for d in (1, 2, 4, 5, 6, 8) for h in (1, 9))]
+    bad = [(n, "A", f"2026-03-{day:02d} {hour:02d}:00:00", "9", "30", "2.5", "ON")
+           for n, (day, hour) in enumerate([(3, 2), (3, 4), (5, 4), (6, 9)])]
+    lines = raw_lines(spark, good, "good").union(raw_lines(spark, bad, "bad", LANDED - timedelta(hours=1)))
+    bronze, root = add_audit_columns(lines), new_run_dir(spark, "test_days")
+    start_versions(spark, bronze, root)
+    left = withdraw_files(spark, bronze, root, ["bad"])
+    assert _rows(left, ROLLBACK_COLUMNS) == _rows(build_silver(bronze.filter("source_file = 'good'")), ROLLBACK_COLUMNS)
+    first_built = read_version(spark, root, 0).agg(F.max("silver_processed_at")).first()[0]
+    again = left.filter(F.col("silver_processed_at") > first_built)
+    # The readings of those days, and the ones after them: 4 March (both sites' first), 8 March.
+    assert {str(r[0]) for r in again.select(F.to_date("timestamp")).distinct().collect()} \
+        == {"2026-03-04", "2026-03-05", "2026-03-06", "2026-03-08"}
+    assert again.filter("site_id = 'A'").count() == 6
+
+
 def test_rise_rate_allows_for_age_and_equality(spark):
     minutes_levels = [(0, 1.0), (5, 1.2), (10, 1.4), (14, 1.41), (60, 2.61), (120, 4.22), (121, float("inf"))]
     clean = spark.createDataFrame([("A", START + timedelta(minutes=m, hours=23, seconds=30), v)
