@@ -1,5 +1,8 @@
-"""How often the readings are sorted, which decides what a job costs on large tables."""
+"""How often the readings are sorted and shuffled, which decides what a job costs on large tables."""
 
+import pytest
+
+from sluice.operators import gate
 from sluice.operators.cleaning import clean_readings
 from sluice.sources.readings import typed_readings
 from tests.rows import raw_lines
@@ -9,3 +12,19 @@ def test_cleaning_sorts_only_behind_the_shuffle(spark, capsys):
     clean_readings(typed_readings(raw_lines(spark))).explain()
     plan = capsys.readouterr().out
     assert plan.count("Sort [") == 1 and "WindowGroupLimit" not in plan
+
+
+@pytest.mark.parametrize("report", [gate.gate_rejects, gate.duplicate_readings, gate.daily_rule_failures,
+                                    gate.file_load_audit])
+def test_gate_shuffles_the_lines_once(spark, capsys, report):
+    report(gate.assess_readings(raw_lines(spark))).explain()
+    plan = capsys.readouterr().out
+    # Reports that sum up shuffle their few sums as well, by other columns.
+    assert plan.count("Exchange hashpartitioning(site_id") == 1 and "Join" not in plan
+
+
+def test_counts_by_key_equal_those_by_line(spark):
+    lines = raw_lines(spark).unionByName(raw_lines(spark))
+    keys, assessed = gate.judge_keys(lines), gate.assess_readings(lines)
+    assert gate.rule_counts_by_key(keys).collect() == gate.gate_rule_counts(assessed).collect()
+    assert gate.summary_by_key(keys).collect() == gate.gate_summary(assessed).collect()
