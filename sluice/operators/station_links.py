@@ -13,8 +13,9 @@ from sluice.operators.stations import FETCH_ORDER
 
 EARTH_KM = 6371.0
 
-# Edge lengths of the search cells, in earth radii: about 25, 190 and 1600 km, then the whole earth.
-CELL_EDGES = (0.004, 0.03, 0.25, 2.0)
+# Edge lengths of the search cells, in earth radii: about 1.6, 6, 25, 190 and 1600 km, then the whole earth.
+# The smallest keep a site from meeting very many stations where these stand close together.
+CELL_EDGES = (0.00025, 0.001, 0.004, 0.03, 0.25, 2.0)
 
 DESCRIPTION = ["station_name", "latitude", "longitude", "river_name", "catchment_name", "town"]
 
@@ -57,7 +58,8 @@ def link_stations(sites: DataFrame, stations: DataFrame) -> DataFrame:
              .select("site_id", *here, F.col("_id").isNotNull().alias("_referred"),
                      F.when(F.col("_id").isNotNull(), found).alias("_best"),
                      (F.col("_id").isNull() & has_position(*here)).alias("_open")))
-    placed = there.filter(has_position(*other))
+    # Of the stations at one position, only the first station id can be the nearest.
+    placed = there.filter(has_position(*other)).groupBy("_lat", "_lon").agg(F.min("_id").alias("_id"))
     for edge in CELL_EDGES:
         looking = state.withColumns(_cells(edge))
         for axis in ("_x", "_y", "_z"):
