@@ -2,8 +2,13 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from sluice.operators import gate
 from sluice.operators.cleaning import clean_readings
+from sluice.operators.features import add_reading_features
+from sluice.operators.silver import usable_readings
+from sluice.schemas import INPUT_ORDER
 from sluice.sources.readings import typed_readings
 from tests.rows import raw_lines
 
@@ -28,3 +33,10 @@ def test_counts_by_key_equal_those_by_line(spark):
     keys, assessed = gate.judge_keys(lines), gate.assess_readings(lines)
     assert gate.rule_counts_by_key(keys).collect() == gate.gate_rule_counts(assessed).collect()
     assert gate.summary_by_key(keys).collect() == gate.gate_summary(assessed).collect()
+
+
+def test_readings_that_lie_by_site_and_day_stay_where_they_are(spark, capsys):
+    lines = usable_readings(raw_lines(spark)).withColumn("day", F.to_date("timestamp")).repartition("site_id", "day")
+    add_reading_features(lines, dedup_order=INPUT_ORDER, bucket="day").explain()
+    whole = capsys.readouterr().out.split("SortMergeJoin")[1].split("Exchange hashpartitioning(site_id")
+    assert "REPARTITION_BY_COL" in whole[1]
