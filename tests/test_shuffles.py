@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import gate
+from sluice.operators.alerts import rise_rate_alerts
 from sluice.operators.cleaning import clean_readings
 from sluice.operators.features import add_reading_features
 from sluice.operators.silver import usable_readings
@@ -40,3 +41,9 @@ def test_readings_that_lie_by_site_and_day_stay_where_they_are(spark, capsys):
     add_reading_features(lines, dedup_order=INPUT_ORDER, bucket="day").explain()
     whole = capsys.readouterr().out.split("SortMergeJoin")[1].split("Exchange hashpartitioning(site_id")
     assert "REPARTITION_BY_COL" in whole[1]
+
+
+def test_rate_alerts_look_at_no_reading_once_for_each_later_one(spark, capsys):
+    rise_rate_alerts(clean_readings(typed_readings(raw_lines(spark)))).explain()
+    frames = capsys.readouterr().out.split("specifiedwindowframe(RangeFrame, ")[1:]
+    assert frames and all(f.startswith("unboundedpreceding") for f in frames)
